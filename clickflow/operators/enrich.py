@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,17 @@ def enrich(
     raw: DataFrame,
     weights: Mapping[str, int] = config.EVENT_WEIGHTS,
     default_category: str = config.DEFAULT_CATEGORY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Raw text events to typed, weighted events in one projection.
 
     Parsed ``event_time``, its date parts, the root ``category_code`` and the
-    integer ``event_weight``; the other fields stay as text. No row is
-    removed, so it serves a stream as well as a batch."""
+    integer ``event_weight``; the other fields stay as text, and ``keep``
+    columns (such as a record's partition and offset) ride along in front.
+    No row is removed, so it serves a stream as well as a batch."""
     t = parse_event_time("event_time")
     return raw.select(
+        *keep,
         t.alias("event_time"),
         F.col("event_type"),
         F.col("product_id"),
@@ -42,4 +45,4 @@ def enrich(
         F.month(t).alias("month"),
         F.dayofmonth(t).alias("day"),
         event_weight("event_type", weights).alias("event_weight"),
-    ).select(*ENRICHED_FIELDS)
+    ).select(*keep, *ENRICHED_FIELDS)

@@ -56,5 +56,5 @@ def ready_days(runs: DataFrame, markers: DataFrame) -> DataFrame:
     present = markers.select(F.col("key").alias("_key")).distinct().withColumn("_ready", F.lit(True))
     joined = requested.join(present, "_key", "left")
     return joined.select(
-        F.try_to_date(F.col("ds"), F.lit("yyyy-MM-dd")).alias("run_date"), F.coalesce(F.col("_ready"), F.lit(False)).alias("ready")
+        F.try_to_date(F.col("ds"), "yyyy-MM-dd").alias("run_date"), F.coalesce(F.col("_ready"), F.lit(False)).alias("ready")
     )

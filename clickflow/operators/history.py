@@ -86,14 +86,15 @@ def batch_counts(preferences: DataFrame, products: DataFrame) -> DataFrame:
 
 def backfill_history(
     refined: DataFrame,
-    first_run: dt.date,
-    last_run: dt.date,
+    first_run: dt.date | None,
+    last_run: dt.date | None,
     tenths: Mapping[int, int] = config.DECAY_TENTHS,
 ) -> DataFrame:
     """Decayed preferences for every run date in [first_run, last_run] in one
     job: each refined row is fanned out to the run dates that see it (date +
     age), then one aggregation by (run_date, user, category) sums exact tenths.
-    Each date's rows equal ``decayed_preferences`` for that date alone."""
+    Each date's rows equal ``decayed_preferences`` for that date alone. A
+    bound of None leaves that side of the range open."""
     ages = F.array(*[F.struct(F.lit(a).alias("age"), F.lit(f).alias("tenths")) for a, f in sorted(tenths.items())])
     fanned = (
         refined.select("user_id", "category_code", "event_weight", event_date().alias("_date"))
@@ -105,19 +106,28 @@ def backfill_history(
             "category_code",
             (F.col("event_weight") * F.col("_age.tenths")).alias("_tenths"),
         )
-        .where(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
     )
+    fanned = fanned.where(_in_range(F.col("run_date"), first_run, last_run))
     return fanned.groupBy("run_date", "user_id", "category_code").agg(
         (F.sum("_tenths") / F.lit(10.0)).alias("final_score")
     )
 
 
-def backfill_product_scores(refined: DataFrame, first_run: dt.date, last_run: dt.date) -> DataFrame:
+def _in_range(c: Column, first: dt.date | None, last: dt.date | None) -> Column:
+    cond = c.isNotNull()
+    if first is not None:
+        cond = cond & (c >= F.lit(first))
+    if last is not None:
+        cond = cond & (c <= F.lit(last))
+    return cond
+
+
+def backfill_product_scores(refined: DataFrame, first_run: dt.date | None, last_run: dt.date | None) -> DataFrame:
     """Yesterday rankings for every run date in [first_run, last_run]: each
     refined row counts for the run date after its own date."""
     shifted = refined.select(
         F.date_add(event_date(), 1).alias("run_date"), "category_code", "product_id", "event_weight"
-    ).where(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
+    ).where(_in_range(F.col("run_date"), first_run, last_run))
     return shifted.groupBy("run_date", "category_code", "product_id").agg(
         F.sum("event_weight").cast("bigint").alias("daily_score")
     )

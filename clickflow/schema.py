@@ -59,3 +59,10 @@ SCORE_WRITE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType(), True),
     ]
 )
+
+# The refined table: enriched fields, with the date parts as partition columns.
+REFINED_SCHEMA = T.StructType(
+    [T.StructField("event_time", T.TimestampType(), True)]
+    + [T.StructField(name, T.StringType(), True) for name in RAW_FIELDS[1:]]
+    + [T.StructField(name, T.IntegerType(), True) for name in ("event_weight", "year", "month", "day")]
+)
