@@ -31,18 +31,19 @@ def parse_event_time(c: Column | str) -> Column:
     as a UTC date-time; NULL (never an error) for anything that is not one.
 
     Requires the session time zone to be UTC (see ``session.use_utc``)."""
-    text = F.regexp_replace(_col(c), UTC_SUFFIX, "")
-    return F.when(text.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(text)).cast("timestamp")
+    text = F.replace(_col(c), F.lit(UTC_SUFFIX), F.lit(""))
+    return F.when(text.rlike(EVENT_TIME_SHAPE), text.try_cast("timestamp"))
 
 
 def replay_time(c: Column | str) -> Column:
     """The time in the first 19 characters, read exactly as year-month-day
-    hour:minute:second with no zone shift; NULL when they are not one."""
+    hour:minute:second with no zone shift; NULL when they are not one.
+
+    The shape check pins the text to that form, so Spark's own string to
+    timestamp cast, which rejects impossible dates and times, reads it as
+    the pattern ``REPLAY_TIME_FORMAT`` would. Requires a UTC session."""
     prefix = F.substring(_col(c), 1, REPLAY_TIME_CHARS)
-    return F.when(
-        prefix.rlike(REPLAY_TIME_SHAPE),
-        F.try_to_timestamp(prefix, F.lit(REPLAY_TIME_FORMAT)),
-    )
+    return F.when(prefix.rlike(REPLAY_TIME_SHAPE), prefix.try_cast("timestamp"))
 
 
 def valid_event_time(c: Column | str) -> Column:

@@ -31,18 +31,17 @@ def enrich(
     integer ``event_weight``; the other fields stay as text, and ``keep``
     columns (such as a record's partition and offset) ride along in front.
     No row is removed, so it serves a stream as well as a batch."""
-    t = parse_event_time("event_time")
-    return raw.select(
+    typed = raw.select(
         *keep,
-        t.alias("event_time"),
+        parse_event_time("event_time").alias("event_time"),
         F.col("event_type"),
         F.col("product_id"),
         F.col("category_id"),
         root_category("category_code", default_category).alias("category_code"),
         F.col("user_id"),
         F.col("user_session"),
-        F.year(t).alias("year"),
-        F.month(t).alias("month"),
-        F.dayofmonth(t).alias("day"),
         event_weight("event_type", weights).alias("event_weight"),
-    ).select(*keep, *ENRICHED_FIELDS)
+    )
+    # The parsed time feeds four columns; a projection of its own keeps
+    # Spark from inlining (and re-running) the parse in each of them.
+    return with_date_parts(typed).select(*keep, *ENRICHED_FIELDS)
