@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickflow import config
 from clickflow.operators import gating, history, serving
 from clickflow.plans import events
-from clickflow.session import use_utc, work_dir
+from clickflow.session import checkpoint_root, use_utc, work_dir
 from clickflow.sinks.refined import compact_day
 from clickflow.sources.refined import read_refined
 from clickflow.sources.tables import read_table
@@ -53,14 +53,16 @@ def run_daily_batch(
     Reads only the partitions of D-3 .. D-1, publishes the decayed
     preferences and yesterday's ranking (TTL 2 days) to the store, logs
     the two row counts (observed during the write, no second pass),
-    compacts day D, and returns the history preferences. Without the marker
-    it writes nothing and returns no rows."""
+    compacts day D, and returns the history preferences. The preferences
+    are checkpointed, so the store write and the caller share one
+    computation. Without the marker it writes nothing and returns no rows."""
     use_utc(spark)
+    checkpoint_root(spark)
     if not marker_exists(markers, run_date):
         log.info("daily job for %s waits for its marker", run_date)
         return spark.createDataFrame([], _PREFERENCE_SCHEMA)
     refined = read_refined(spark, refined_path, run_date - dt.timedelta(days=3), run_date - dt.timedelta(days=1))
-    prefs = history.decayed_preferences(refined, run_date)
+    prefs = history.decayed_preferences(refined, run_date).checkpoint()
     products = history.daily_product_scores(refined, run_date)
     pref_count, product_count = Observation("preferences"), Observation("products")
     records = serving.serving_records(
@@ -88,14 +90,17 @@ def run_scheduled_backfill(
     run dates that see them, then one aggregation), which gives each date
     exactly what its own run gives; waiting dates are logged. With a store,
     every date's results go to its own ``batch_id`` partition, so the
-    store's latest-run fold equals applying the dates in ascending order."""
+    store's latest-run fold equals applying the dates in ascending order.
+    The result is checkpointed, so the store write and the caller share one
+    computation."""
+    checkpoint_root(refined.sparkSession)
     gate = gating.ready_days(runs, markers)
     waiting = sorted(r.run_date for r in gate.where(~F.col("ready")).collect())
     if waiting:
         log.info("run dates waiting for markers: %s", ", ".join(str(d) for d in waiting))
     ready = gate.where(F.col("ready") & F.col("run_date").isNotNull()).select("run_date")
     # One row per requested calendar date: bounded by the span's day count.
-    result = history.backfill_history(refined, None, None).join(F.broadcast(ready), "run_date", "left_semi")
+    result = history.backfill_history(refined, None, None).join(F.broadcast(ready), "run_date", "left_semi").checkpoint()
     if store_path is not None:
         records = result.where(F.col("user_id").isNotNull() & F.col("category_code").isNotNull()).select(
             F.concat(F.lit("pref:user:"), F.col("user_id"), F.lit(":history")).alias("key"),

@@ -67,7 +67,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="clickflow-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
+    try:
+        spark.conf.set(_CHECKPOINT_KEY, root)
+    except Exception:
+        pass
     spark.sparkContext.setCheckpointDir(root)
     return root
 
