@@ -162,26 +162,25 @@ def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") ->
         F.date_trunc(bucket, "written_at").alias("_bucket"),
     )
     in_bucket = Window.partitionBy("key", "_bucket").orderBy(*_WRITE_ORDER)
-    with_prev = w.withColumn("_prev_expiry", F.lag("_expiry").over(in_bucket))
-    inner_restarts = with_prev.where(F.col("written_at") >= F.col("_prev_expiry")).select(
-        "key", F.struct(*_WRITE_ORDER).alias("_restart")
-    )
-    buckets = w.groupBy("key", "_bucket").agg(
+    flagged = w.withColumn("_prev_expiry", F.lag("_expiry").over(in_bucket))
+    inner_restart = F.when(F.col("written_at") >= F.col("_prev_expiry"), F.struct(*_WRITE_ORDER))
+    # One row per (key, bucket): its first and last write and its latest
+    # restart inside the bucket. Same partitioning as the window, so no
+    # shuffle; the rows per key are bounded by the span's bucket count.
+    buckets = flagged.groupBy("key", "_bucket").agg(
         F.min(F.struct(*_WRITE_ORDER)).alias("_first"),
         F.max(F.struct(*_WRITE_ORDER, "_expiry")).alias("_last"),
+        F.max(inner_restart).alias("_inner"),
     )
     by_bucket = Window.partitionBy("key").orderBy("_bucket")
-    edge = buckets.withColumn("_prev_expiry", F.lag(F.col("_last._expiry")).over(by_bucket))
-    edge_restarts = edge.where(
-        F.col("_prev_expiry").isNull() | (F.col("_first.written_at") >= F.col("_prev_expiry"))
-    ).select("key", F.col("_first").alias("_restart"))
-    restarts = inner_restarts.unionByName(edge_restarts).groupBy("key").agg(F.max("_restart").alias("_restart"))
-    last = buckets.groupBy("key").agg(F.max("_last").alias("_last"))
-    alive = (
-        restarts.join(last, "key")
-        .where(F.lit(as_of) < F.col("_last._expiry"))
-        .select("key", "_restart")
+    edges = buckets.withColumn("_prev_expiry", F.lag(F.col("_last._expiry")).over(by_bucket))
+    edge_restart = F.when(
+        F.col("_prev_expiry").isNull() | (F.col("_first.written_at") >= F.col("_prev_expiry")), F.col("_first")
+    )
+    per_key = edges.groupBy("key").agg(
+        F.max(F.greatest(edge_restart, F.col("_inner"))).alias("_restart"), F.max("_last").alias("_last")
     )
+    alive = per_key.where(F.lit(as_of) < F.col("_last._expiry")).select("key", "_restart")
     members = w.groupBy("key", "member").agg(F.max(F.struct(*_WRITE_ORDER, "score")).alias("_w"))
     kept = members.join(alive, "key").where(
         F.struct(F.col("_w.written_at"), F.col("_w.write_id")) >= F.col("_restart")
