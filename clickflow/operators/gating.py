@@ -29,10 +29,11 @@ def closed_days(high_water: DataFrame, grace_minutes: int = config.CLOSE_GRACE_M
     return closed.select(day.alias("closed_date"), marker_key(day).alias("marker_key"))
 
 
-def closing_bounds(events: DataFrame) -> DataFrame:
-    """One row: the earliest event date and the latest event time."""
+def closing_bounds(events: DataFrame, first_col: str = "event_time") -> DataFrame:
+    """One row: the earliest event date (of ``first_col``) and the latest
+    event time."""
     return events.agg(
-        F.min(F.to_date("event_time")).alias("first_date"), F.max("event_time").alias("high_water")
+        F.min(F.to_date(first_col)).alias("first_date"), F.max("event_time").alias("high_water")
     )
 
 

@@ -24,11 +24,18 @@ from clickflow.streaming.refine import enriched_stream, refine_stream, start_ref
 
 AVAILABLE_NOW = {"availableNow": True}
 
-_PREFERENCE_SCHEMA = "user_id string, category_code string, total_score bigint, event_time timestamp, batch_id bigint"
+_PREFERENCE_SCHEMA = (
+    "user_id string, category_code string, total_score bigint, event_time timestamp, first_event_time timestamp, "
+    "batch_id bigint"
+)
 _DAILY_SCHEMA = (
-    "user_id string, category_code string, total_score bigint, event_time timestamp, event_date date, batch_id bigint"
+    "user_id string, category_code string, total_score bigint, event_time timestamp, first_event_time timestamp, "
+    "event_date date, batch_id bigint"
+)
+_RANKING_SCHEMA = (
+    "category_code string, product_id string, pop_score bigint, event_time timestamp, first_event_time timestamp, "
+    "batch_id bigint"
 )
-_RANKING_SCHEMA = "category_code string, product_id string, pop_score bigint, event_time timestamp, batch_id bigint"
 
 
 def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:

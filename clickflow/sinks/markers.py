@@ -10,6 +10,7 @@ from clickflow import config
 from clickflow.sinks import files
 
 CLOSED_DAYS_TABLE = "closed_days"
+BOUNDS_TABLE = "closing_bounds"
 
 
 def write_day_markers(closed: DataFrame, root: str) -> list[str]:
@@ -41,3 +42,17 @@ def list_markers(spark: SparkSession, root: str) -> DataFrame:
 def read_closed_days(spark: SparkSession, root: str) -> DataFrame:
     """The closed-days table, each date once."""
     return spark.read.parquet(f"{root.rstrip('/')}/{CLOSED_DAYS_TABLE}").distinct()
+
+
+def read_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """The running (first_date, high_water) bounds kept beside the markers;
+    no rows before the first write."""
+    path = f"{root.rstrip('/')}/{BOUNDS_TABLE}"
+    files.mkdirs(spark, path)
+    return spark.read.schema("first_date date, high_water timestamp").parquet(path)
+
+
+def write_bounds(bounds: DataFrame, root: str) -> None:
+    """Replace the running bounds with ``bounds`` (one row, already
+    materialised by the caller, so the write never reads its own path)."""
+    bounds.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BOUNDS_TABLE}")

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import config
 from clickflow.operators.dedup import deduplicate
-from clickflow.operators.gating import closed_days, high_water_mark
+from clickflow.operators.gating import closed_days, closed_days_fill_gaps, closing_bounds, high_water_mark
 from clickflow.operators.serving import serving_records
 from clickflow.sinks.changelog import write_changelog
 from clickflow.sinks.export import StoreClient, export_scores
-from clickflow.sinks.markers import write_day_markers
+from clickflow.sinks.markers import read_bounds, write_bounds, write_day_markers
 
 PREFERENCE = "preference"
 RANKING = "ranking"
@@ -37,7 +37,8 @@ def live_score_updates(
     the key, the watermark evicts nothing). ``dedup=True`` first drops
     duplicates as the refine job does; ``period="day"`` keys totals by UTC
     calendar day so the state of a day is dropped once the watermark passes
-    its end (rows without a time do not count then)."""
+    its end (rows without a time do not count then). ``first_event_time``
+    (the key's earliest event) lets day closing find the first date seen."""
     if dedup:
         events = deduplicate(events, delay=delay)
     else:
@@ -49,22 +50,41 @@ def live_score_updates(
     elif period is not None:
         raise ValueError(f"unknown period {period!r}")
     agg = events.groupBy(*keys).agg(
-        F.sum("event_weight").cast("bigint").alias(_SCORE[kind]), F.max("event_time").alias("event_time")
+        F.sum("event_weight").cast("bigint").alias(_SCORE[kind]),
+        F.max("event_time").alias("event_time"),
+        F.min("event_time").alias("first_event_time"),
     )
     if period == "day":
         agg = agg.withColumn("event_date", F.to_date(F.col("window.start"))).drop("window")
     return agg
 
 
+def close_days(batch: DataFrame, markers_root: str, fill_gaps: bool = False) -> None:
+    """Close days from a micro-batch's latest event time and write their
+    markers. By default only the day before the latest event closes;
+    ``fill_gaps`` closes every date from the first event date seen so far,
+    keeping the running bounds (one row) beside the markers."""
+    if not fill_gaps:
+        write_day_markers(closed_days(high_water_mark(batch)), markers_root)
+        return
+    spark = batch.sparkSession
+    seen = closing_bounds(batch, first_col="first_event_time").unionByName(read_bounds(spark, markers_root))
+    merged = seen.agg(F.min("first_date").alias("first_date"), F.max("high_water").alias("high_water")).first()
+    bounds = spark.createDataFrame([(merged.first_date, merged.high_water)], "first_date date, high_water timestamp")
+    write_bounds(bounds, markers_root)
+    write_day_markers(closed_days_fill_gaps(bounds), markers_root)
+
+
 def fan_out(
     kind: str,
     changelog_path: str,
     store: Callable[[], StoreClient] | None = None,
     markers_root: str | None = None,
+    fill_gaps: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """The per-micro-batch step: push changed totals to the store, write
     them to the changelog partition of the batch, and for rankings close
-    the finished day and write its marker. The batch is cached once for the
+    finished days and write their markers. The batch is cached once for the
     two or three uses."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +98,7 @@ def fan_out(
                 export_scores(records, store)
             write_changelog(batch, changelog_path, batch_id)
             if markers_root is not None:
-                write_day_markers(closed_days(high_water_mark(batch)), markers_root)
+                close_days(batch, markers_root, fill_gaps)
         finally:
             batch.unpersist()
 
@@ -94,12 +114,13 @@ def start_live_scores(
     store: Callable[[], StoreClient] | None = None,
     markers_root: str | None = None,
     query_name: str | None = None,
+    fill_gaps: bool = False,
 ) -> StreamingQuery:
     """Emit changed keys each micro-batch (update mode) into ``fan_out``.
     The checkpoint keeps offsets and the running totals across restarts."""
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(fan_out(kind, changelog_path, store, markers_root))
+        .foreachBatch(fan_out(kind, changelog_path, store, markers_root, fill_gaps))
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or {"processingTime": config.SCORES_TRIGGER}))
     )

@@ -143,3 +143,22 @@ def test_replayed_batch_writes_no_row_twice(spark, scratch):
     append_batch(batch.where(F.col("user_id") == "b"), table, 8)
     got = sorted(r.user_id for r in read_refined(spark, table).collect())
     assert got == ["b", "b", "c", "d", "e"]
+
+
+def test_fill_gaps_closes_every_date_across_batches(spark, scratch):
+    from clickflow.sinks.markers import list_markers
+    from clickflow.streaming.live_scores import RANKING
+
+    folder = f"{scratch}/in"
+    days = [dt.datetime(2019, 10, d, 5, tzinfo=dt.timezone.utc) for d in (1, 2)] + [
+        dt.datetime(2019, 10, 5, 0, 20, tzinfo=dt.timezone.utc)
+    ]
+    for i, t in enumerate(days):
+        write_batch(folder, i, [("u", t, 1)])
+    updates = live_score_updates(source(spark, folder), RANKING)
+    query = start_live_scores(
+        updates, RANKING, f"{scratch}/log", f"{scratch}/ck", {"availableNow": True}, markers_root=scratch, fill_gaps=True
+    )
+    query.awaitTermination()
+    keys = sorted(r.key for r in list_markers(spark, scratch).collect())
+    assert keys == [f"status/streaming_done_2019-10-0{d}.done" for d in (1, 2, 3, 4)]
