@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference queries of the plans.
+"""DuckDB SQL building blocks for the statements of what the plans return.
 
 Each block is a CTE list over the stored tables (registered as views under
 their names). They restate the semantics independently of Spark's functions:

@@ -10,6 +10,7 @@ from tests.helpers import archive_rows
 
 RUN_DATE = dt.date(2019, 10, 4)
 
+# Made-up shop events for the test.
 ROWS = [
     ("2019-09-30 01:00:00 UTC", "purchase", "10", "electronics.phone", "u1"),
     ("2019-10-01 00:00:05 UTC", "cart", "10", "electronics.phone", "u1"),

@@ -103,6 +103,7 @@ def test_decode_value(spark):
         '"text"',
         '{"event_type": true, "category_code": "électroménager.x"}',
     ]
+    # The last value is made-up binary junk, not UTF-8, for the test.
     df = spark.createDataFrame([(v.encode("utf-8"),) for v in values] + [(b"\xff\xfe\x00",)], "v binary")
     rows = df.select(decode_value("v").alias("d"), is_json_object("v").alias("o")).collect()
     first = rows[0].d

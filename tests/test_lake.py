@@ -29,7 +29,7 @@ def test_round_trip_reads_only_the_range(spark, refined, scratch):
     back = read_refined(spark, table, first, last)
     want = [r for r in refined.collect() if r.year is not None and first <= dt.date(r.year, r.month, r.day) <= last]
     assert multiset(back.collect()) == multiset(want)
-    # A corrupt file in an October folder is never opened by a pruned read.
+    # A made-up corrupt file in an October folder is never opened by a pruned read.
     october = partition_dir(table, dt.date(2019, 10, 5))
     os.makedirs(october, exist_ok=True)
     with open(os.path.join(october, "corrupt.parquet"), "wb") as f:

@@ -1,4 +1,4 @@
-"""Each stored-table job against its DuckDB reference SQL, as multisets, on
+"""Each stored-table job against the DuckDB SQL that states its result, as multisets, on
 the smallest scale and on the odd tables (nulls, repeats, repeated keys)."""
 
 import os
@@ -46,8 +46,8 @@ def test_every_reference_query_has_a_job():
 
 @pytest.mark.parametrize(("module", "name"), CASES, ids=[f"{m.__name__.split('.')[-1]}.{n}" for m, n in CASES])
 def test_job_matches_reference_sql(spark, duck, module, name):
-    reference = getattr(module, name.upper() + "_SQL")
+    statement = getattr(module, name.upper() + "_SQL")
     for root, con in duck.items():
         got = multiset(getattr(module, name)(spark, root).collect())
-        want = multiset(con.sql(reference).fetchall())
+        want = multiset(con.sql(statement).fetchall())
         assert got == want, f"{name} differs on {root}: {list((got - want).items())[:3]} vs {list((want - got).items())[:3]}"
