@@ -448,3 +448,7 @@ def export_scores(spark: SparkSession, root: str) -> DataFrame:
     return serving.latest_writes(written, ["key", "member"], ["score", "ttl_seconds"]).select(
         "key", "member", "score", "ttl_seconds"
     )
+
+
+# The export round trip returns exactly the records it pushed.
+EXPORT_SCORES_SQL = SERVING_RECORDS_SQL

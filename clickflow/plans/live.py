@@ -160,3 +160,7 @@ def live_engine(spark: SparkSession, root: str) -> DataFrame:
     )
     return ranking.select("category_code", "product_id", "pop_score", "event_time")
 
+
+
+# The engine's live ranking equals the product-score job's final state.
+LIVE_ENGINE_SQL = STREAM_PRODUCT_SCORES_SQL
