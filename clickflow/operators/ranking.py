@@ -73,6 +73,12 @@ def blend_preferences(
     )
 
 
+def add_maps(left: Column, right: Column) -> Column:
+    """Per-key sum of two category -> score maps, a missing side counting 0:
+    the blend on the map view of preferences."""
+    return F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
 def top_categories(blended: DataFrame, k: int = config.TOP_CATEGORIES_K) -> DataFrame:
     """Each user's ``k`` highest scores, ties by category ascending (bytes)."""
     ranked = top_k(blended, ["user_id"], [F.col("score").desc(), F.col("category_code").asc()], k)

@@ -58,6 +58,13 @@ def serving_records(
     return out
 
 
+def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A snapshot with ``updates`` applied: each updated key takes its new
+    row, other rows stay, nothing is deleted. Applying the same updates
+    twice gives the same table."""
+    return current.join(updates.select(*keys).distinct(), list(keys), "left_anti").unionByName(updates)
+
+
 def _live_preference_keys() -> Column:
     return F.col("key").startswith("pref:user:") & F.col("key").endswith(":today")
 

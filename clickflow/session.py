@@ -19,11 +19,24 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickflow") -> SparkSession:
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "clickflow",
+    rocksdb_state: bool = False,
+) -> SparkSession:
     """A session with the settings the jobs expect: UTC, AQE with skew-join
-    splitting and partition coalescing, and no web UI."""
+    splitting and partition coalescing, and no web UI. ``rocksdb_state``
+    keeps streaming state (live totals, dedup keys) in RocksDB, off the JVM
+    heap, for state that outgrows memory."""
+    builder = SparkSession.builder
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

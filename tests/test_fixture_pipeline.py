@@ -183,3 +183,28 @@ def test_maps_and_arrays(sent):
     arrays = {r.category_code: [tuple(p) for p in r.products] for r in ranking.ranking_arrays(scores.product_scores(sent)).collect()}
     assert arrays["electronics"] == [("9", 22), ("10", 14)]
     assert arrays["accessories"] == [("21", -3), ("20", -3)]
+
+
+def test_dedup_is_idempotent(refined):
+    again = dedup.deduplicate(refined)
+    assert sorted(again.collect()) == sorted(refined.collect())
+
+
+def test_map_view_blend_equals_row_blend(spark, sent, refined):
+    from pyspark.sql import functions as F
+
+    live = ranking.preference_maps(scores.user_category_scores(sent)).withColumnRenamed("scores", "live")
+    hist = ranking.preference_maps(
+        history.decayed_preferences(refined, RUN_DATE)
+        .select("user_id", "category_code", F.col("final_score").cast("bigint").alias("total_score"))
+    ).withColumnRenamed("scores", "hist")
+    maps = live.join(hist, "user_id", "full").select(
+        "user_id",
+        ranking.add_maps(
+            F.coalesce("live", F.create_map().cast("map<string,bigint>")),
+            F.coalesce("hist", F.create_map().cast("map<string,bigint>")),
+        ).alias("m"),
+    )
+    from_maps = {(r.user_id, k, v) for r in maps.collect() for k, v in r.m.items()}
+    rows = {tuple(r) for r in ranking.blend_preferences(sent, refined, RUN_DATE).collect()}
+    assert from_maps == rows

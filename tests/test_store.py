@@ -140,3 +140,13 @@ def test_serving_records_skip_missing_owner(spark):
     products = spark.createDataFrame([("x", None, 2), ("x", "9", 4)], "category_code string, product_id string, pop_score bigint")
     got = sorted(tuple(r) for r in serving.serving_records(user_scores=users, product_scores=products).collect())
     assert got == [("cat:rank:x:today", "9", 4.0, 86400), ("pref:user:u:today", "a", 3.0, 86400)]
+
+
+def test_snapshot_upsert_is_idempotent(spark):
+    schema = "user_id string, category_code string, total_score bigint"
+    current = spark.createDataFrame([("u", "a", 1), ("u", "b", 2)], schema)
+    updates = spark.createDataFrame([("u", "a", 5), ("v", "c", 1)], schema)
+    once = serving.upsert(current, updates, ["user_id", "category_code"])
+    twice = serving.upsert(once, updates, ["user_id", "category_code"])
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert sorted(tuple(r) for r in once.collect()) == [("u", "a", 5), ("u", "b", 2), ("v", "c", 1)]
