@@ -3,7 +3,6 @@ refined rows, live scores, daily history and the ranking answers."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

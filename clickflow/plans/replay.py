@@ -25,10 +25,10 @@ def run_replay(
     before_hour: int = config.SAMPLE_BEFORE_HOUR,
     fmt: str = "text",
 ) -> None:
-    """Publish the replay's messages unkeyed to the topic and record its
-    per-day progress (rows seen, sent, running total)."""
+    """Publish the replay's messages unkeyed to the topic and append its
+    per-day progress (rows seen, sent, running total) to the progress log."""
     publish_events(replay_messages(raw, before_hour), fmt=fmt, path=topic_path)
-    ingest.ingest_progress(ingest.valid_event_times(raw), before_hour).write.mode("overwrite").parquet(progress_path)
+    ingest.ingest_progress(ingest.valid_event_times(raw), before_hour).write.mode("append").parquet(progress_path)
 
 
 def archive_replay(spark: SparkSession, root: str) -> DataFrame:
