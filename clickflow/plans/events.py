@@ -17,15 +17,16 @@ from clickflow.schema import ARCHIVE_FIELDS
 from clickflow.session import use_utc, work_dir
 from clickflow.sinks.export import FolderStoreClient, read_folder_store
 from clickflow.sinks.export import export_scores as push_records
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, spread
 
 RUN_DATE = config.DEFAULT_RUN_DATE
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
-    """The archive table with its nine columns selected by name."""
+    """The archive table with its nine columns selected by name, spread over
+    all cores when it arrives in fewer splits."""
     use_utc(spark)
-    return read_table(spark, root, "shop_events").select(*ARCHIVE_FIELDS)
+    return spread(read_table(spark, root, "shop_events").select(*ARCHIVE_FIELDS))
 
 
 def live_events(spark: SparkSession, root: str) -> DataFrame:

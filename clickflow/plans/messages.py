@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.operators import enrich, gating, ingest
 from clickflow.plans import sql
 from clickflow.session import use_utc
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, spread
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
+    """The topic records, spread over all cores when they arrive in fewer
+    splits (decoding JSON is the heavy step)."""
     use_utc(spark)
-    return read_table(spark, root, "event_messages")
+    return spread(read_table(spark, root, "event_messages"))
 
 
 def decoded_events(spark: SparkSession, root: str) -> DataFrame:

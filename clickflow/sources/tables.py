@@ -12,3 +12,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has
+    cores (one gzip file, a single Parquet row group) over all of them
+    before CPU-heavy parsing. A large input already has at least that many
+    splits and passes through unchanged, so this never adds a shuffle at
+    scale."""
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
