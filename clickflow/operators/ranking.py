@@ -18,6 +18,42 @@ def with_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
 
 
+def ordered_positions(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[Column],
+    name: str = "position",
+    parts: int | None = None,
+) -> DataFrame:
+    """Positions 1..n within each ``partition`` group by ``order`` (which
+    must order rows totally), without moving a whole group into one task.
+
+    Rows are range-partitioned over (group, order), so a large group spans
+    several tasks; each task numbers its rows in sorted order, and a small
+    table of per-(group, task) counts supplies how many rows of the group
+    earlier tasks hold. That table has at most one row per task plus one
+    per group."""
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in partition]
+    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    spans = tagged.groupBy(*partition, "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*partition).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        *[F.col(c).alias(f"_g_{c}") for c in partition],
+        F.col("_task").alias("_g_task"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    cond = F.col("_task") == F.col("_g_task")
+    for c in partition:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    joined = tagged.join(spans, cond)
+    position = (F.col("_row") - F.col("_first") + F.col("_before") + F.lit(1)).cast("int")
+    return joined.select(*df.columns, position.alias(name))
+
+
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each partition by ``order``.
 
@@ -93,9 +129,13 @@ def top_products(products: DataFrame, k: int = config.TOP_PRODUCTS_K) -> DataFra
 
 
 def product_rank_positions(products: DataFrame) -> DataFrame:
-    """Every product's position in its category's live ranking, no limit."""
-    ranked = with_rank(
-        products, ["category_code"], [F.col("pop_score").desc(), F.col("product_id").desc()], name="position"
+    """Every product's position in its category's live ranking, no limit.
+    A category with a large share of all products still spreads over many
+    tasks (``ordered_positions``)."""
+    ranked = ordered_positions(
+        products.select("category_code", "product_id", "pop_score"),
+        ["category_code"],
+        [F.col("pop_score").desc(), F.col("product_id").desc()],
     )
     return ranked.select("category_code", "product_id", "pop_score", "position")
 
@@ -111,9 +151,11 @@ def list_categories(
     """Categories in ascending byte order with positions 1..n, or the fixed
     fallback list when there are none.
 
-    The numbering window runs over the distinct category vocabulary, one row
-    per category; the fallback is joined in on a constant key against a
-    one-row probe, so no count leaves the cluster."""
+    The input is the distinct category vocabulary (one row per category, not
+    per event), so a single ordered window numbers it; ``ordered_positions``
+    spreads the numbering when a vocabulary is too large for one task. The
+    fallback is joined in on a constant key against a one-row probe, so no
+    count leaves the cluster."""
     spark = categories.sparkSession
     numbered = categories.select(
         F.row_number().over(Window.orderBy(F.col(column).asc())).alias("position"), F.col(column).alias("category_code")

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from clickflow.operators import dedup, enrich, history, ingest, ranking, scores
-from tests.helpers import archive_rows
+from tests.helpers import archive_rows, multiset
 
 RUN_DATE = dt.date(2019, 10, 4)
 
@@ -208,3 +208,19 @@ def test_map_view_blend_equals_row_blend(spark, sent, refined):
     from_maps = {(r.user_id, k, v) for r in maps.collect() for k, v in r.m.items()}
     rows = {tuple(r) for r in ranking.blend_preferences(sent, refined, RUN_DATE).collect()}
     assert from_maps == rows
+
+
+def test_ordered_positions_equal_a_window(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(7)
+    rows = [(rng.choice(["big"] * 8 + ["small", None]), f"p{i}", rng.randrange(-3, 4)) for i in range(500)]
+    df = spark.createDataFrame(rows, "category_code string, product_id string, pop_score bigint")
+    order = [F.col("pop_score").desc(), F.col("product_id").desc()]
+    spread = ranking.ordered_positions(df, ["category_code"], order, parts=7)
+    window = ranking.with_rank(df, ["category_code"], order, name="position")
+    assert multiset(spread.collect()) == multiset(window.collect())
+    overall = ranking.ordered_positions(df, [], [F.col("product_id").asc()], parts=5)
+    assert sorted(r.position for r in overall.collect()) == list(range(1, 501))
