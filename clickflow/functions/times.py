@@ -13,6 +13,9 @@ EVENT_TIME_SHAPE = (
     r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
 
+# A time given to the minute, then a zone or nothing: seconds are missing.
+MINUTES_THEN_ZONE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2})(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+
 # The replay checks the first 19 characters against year-month-day
 # hour:minute:second, as a strict strptime of '%Y-%m-%d %H:%M:%S' would.
 REPLAY_TIME_CHARS = 19
@@ -32,7 +35,9 @@ def parse_event_time(c: Column | str) -> Column:
 
     Requires the session time zone to be UTC (see ``session.use_utc``)."""
     text = F.replace(_col(c), F.lit(UTC_SUFFIX), F.lit(""))
-    return F.when(text.rlike(EVENT_TIME_SHAPE), text.try_cast("timestamp"))
+    # Spark's cast wants seconds before a zone: '01:02Z' reads as '01:02:00Z'.
+    timed = F.regexp_replace(text, MINUTES_THEN_ZONE, "$1:00$2")
+    return F.when(text.rlike(EVENT_TIME_SHAPE), timed.try_cast("timestamp"))
 
 
 def replay_time(c: Column | str) -> Column:
