@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import config
 from clickflow.plans import sql
 from clickflow.plans.events import refined_events
 from clickflow.session import work_dir
-from clickflow.sinks.refined import write_refined
+from clickflow.sinks.refined import compact_day, write_refined
 from clickflow.sources.refined import read_refined
 
 
@@ -25,3 +27,10 @@ REFINED_ROUND_TRIP_SQL = (
     f"{sql.REFINED} SELECT * FROM refined "
     "WHERE make_date(year, month, day) BETWEEN DATE '2019-11-01' AND DATE '2019-11-30'"
 )
+
+
+def compact_and_read(spark: SparkSession, table: str, day: dt.date) -> DataFrame:
+    """Compact one day folder of a refined table, then read that day back
+    through a partition filter."""
+    compact_day(spark, table, day)
+    return read_refined(spark, table, day, day)

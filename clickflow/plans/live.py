@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import gating
+from clickflow.operators.audit import late_dropped_events
+from clickflow.operators.enrich import enrich
+from clickflow.operators.ingest import decode_messages
 from clickflow.plans import messages as message_plans
 from clickflow.session import use_utc, work_dir
 from clickflow.sinks import files
 from clickflow.sinks.changelog import fold_changelog
 from clickflow.sinks.markers import list_markers, write_day_markers as write_markers
-from clickflow.sources.messages import read_message_files
+from clickflow.schema import MESSAGE_SCHEMA
+from clickflow.sources.messages import read_message_files, read_text_stream
 from clickflow.sources.refined import read_refined
 from clickflow.streaming.engine import EngineLayout, start_live_engine
 from clickflow.streaming.live_scores import PREFERENCE, RANKING, live_score_updates, start_live_scores
@@ -164,3 +168,29 @@ def live_engine(spark: SparkSession, root: str) -> DataFrame:
 
 # The engine's live ranking equals the product-score job's final state.
 LIVE_ENGINE_SQL = STREAM_PRODUCT_SCORES_SQL
+
+
+def decode_text_topic(spark: SparkSession, topic_folder: str, folder: str, max_files_per_trigger: int = 2) -> DataFrame:
+    """Read a text-file topic (one message per line) as a stream to its end,
+    a bounded number of files per trigger, decode each line with the fixed
+    schema, and return the decoded rows. The checkpoint under ``folder``
+    makes a restart read no file twice."""
+    decoded = decode_messages(read_text_stream(spark, topic_folder, max_files_per_trigger=max_files_per_trigger))
+    query = (
+        decoded.writeStream.format("parquet")
+        .option("checkpointLocation", f"{folder}/_checkpoints/decode")
+        .trigger(availableNow=True)
+        .start(f"{folder}/decoded")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/decoded")
+
+
+def late_drop_audit(spark: SparkSession, topic_folder: str, folder: str) -> DataFrame:
+    """Run the refine job over a folder of topic files (one micro-batch per
+    file) and return the records it dropped as late, with their ids."""
+    use_utc(spark)
+    refined = run_refine(spark, read_message_files(spark, topic_folder, max_files_per_trigger=1), folder)
+    keep = ("partition", "offset")
+    records = enrich(decode_messages(spark.read.schema(MESSAGE_SCHEMA).parquet(topic_folder), keep=keep), keep=keep)
+    return late_dropped_events(records, refined)
