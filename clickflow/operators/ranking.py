@@ -33,10 +33,11 @@ def ordered_positions(
     table of per-(group, task) counts supplies how many rows of the group
     earlier tasks hold. That table has at most one row per task plus one
     per group."""
-    spark = df.sparkSession
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in partition]
-    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps them contiguous and sorted.
+    ranged = (df.repartitionByRange(parts, *keys, *order) if parts else df.repartitionByRange(*keys, *order))
+    ranged = ranged.sortWithinPartitions(*keys, *order)
     tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     spans = tagged.groupBy(*partition, "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*partition).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
