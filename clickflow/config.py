@@ -70,7 +70,7 @@ MAX_OFFSETS_PER_TRIGGER = 2000
 
 # Parameters of the stock daily and serving reports.
 DEFAULT_RUN_DATE = _dt.date(2019, 11, 29)
-DEFAULT_AS_OF = _dt.datetime(2019, 12, 1, 0, 0, 0)
+DEFAULT_AS_OF = _dt.datetime(2019, 12, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 BACKFILL_FIRST_RUN = _dt.date(2019, 10, 1)
 BACKFILL_LAST_RUN = _dt.date(2019, 12, 1)
 REFINED_READ_FIRST = _dt.date(2019, 11, 1)

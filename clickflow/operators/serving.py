@@ -28,6 +28,14 @@ from clickflow.operators.ranking import list_categories, top_k
 _WRITE_ORDER = ("written_at", "write_id")
 
 
+def utc_instant(value: dt.datetime) -> Column:
+    """A timestamp literal for an instant; a naive datetime is read as UTC,
+    not in the local zone of the Python process."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
+
+
 def serving_records(
     user_scores: DataFrame | None = None,
     product_scores: DataFrame | None = None,
@@ -150,8 +158,9 @@ def score_changelog(writes: DataFrame) -> DataFrame:
 
 
 def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") -> DataFrame:
-    """The store at ``as_of``: alive keys and the members written since each
-    key's latest restart, with their latest score and write time.
+    """The store at ``as_of`` (a naive datetime is UTC): alive keys and the
+    members written since each key's latest restart, with their latest score
+    and write time.
 
     A write renews its whole key until ``written_at + ttl_seconds``; a write
     at or after the expiry left by the key's previous write finds the key
@@ -159,7 +168,8 @@ def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") ->
     within (key, time bucket) groups, and the bucket boundaries through a
     small per-bucket table, so a key with a huge share of all writes is
     still split over many tasks."""
-    w = writes.where(F.col("written_at") <= F.lit(as_of)).select(
+    at = utc_instant(as_of)
+    w = writes.where(F.col("written_at") <= at).select(
         "key",
         "member",
         "score",
@@ -187,7 +197,7 @@ def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") ->
     per_key = edges.groupBy("key").agg(
         F.max(F.greatest(edge_restart, F.col("_inner"))).alias("_restart"), F.max("_last").alias("_last")
     )
-    alive = per_key.where(F.lit(as_of) < F.col("_last._expiry")).select("key", "_restart")
+    alive = per_key.where(at < F.col("_last._expiry")).select("key", "_restart")
     members = w.groupBy("key", "member").agg(F.max(F.struct(*_WRITE_ORDER, "score")).alias("_w"))
     kept = members.join(alive, "key").where(
         F.struct(F.col("_w.written_at"), F.col("_w.write_id")) >= F.col("_restart")

@@ -42,6 +42,11 @@ _RANKING_SCHEMA = (
 )
 
 
+def state_size(spark: SparkSession) -> int:
+    """State partitions for a fresh streaming run: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The stored topic records of ``root`` as a stream."""
     use_utc(spark)
@@ -56,7 +61,13 @@ def _changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def run_refine(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
     """Run the refine job to the end of the stream; the refined table."""
     table = f"{folder}/refined"
-    query = start_refine(refine_stream(enriched_stream(messages)), table, f"{folder}/_checkpoints/refine", AVAILABLE_NOW)
+    query = start_refine(
+        refine_stream(enriched_stream(messages)),
+        table,
+        f"{folder}/_checkpoints/refine",
+        AVAILABLE_NOW,
+        state_partitions=state_size(spark),
+    )
     query.awaitTermination()
     files.mkdirs(spark, table)
     return read_refined(spark, table)
@@ -81,7 +92,13 @@ def run_live_scores(
     changelog = f"{folder}/changelog"
     updates = live_score_updates(enriched_stream(messages), kind, dedup=dedup, period=period)
     query = start_live_scores(
-        updates, kind, changelog, f"{folder}/_checkpoints/{kind}", AVAILABLE_NOW, markers_root=markers_root
+        updates,
+        kind,
+        changelog,
+        f"{folder}/_checkpoints/{kind}",
+        AVAILABLE_NOW,
+        markers_root=markers_root,
+        state_partitions=state_size(spark),
     )
     query.awaitTermination()
     if kind == RANKING:
@@ -154,7 +171,9 @@ def live_engine(spark: SparkSession, root: str) -> DataFrame:
     of the stream, and return the live ranking they left."""
     folder = work_dir(spark, "live-engine")
     layout = EngineLayout.under(folder)
-    queries = start_live_engine(topic_stream(spark, root), layout, AVAILABLE_NOW, AVAILABLE_NOW)
+    queries = start_live_engine(
+        topic_stream(spark, root), layout, AVAILABLE_NOW, AVAILABLE_NOW, state_partitions=state_size(spark)
+    )
     for query in queries:
         query.awaitTermination()
     ranking = fold_changelog(

@@ -9,10 +9,12 @@ a private folder of its own.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -118,3 +120,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.clickflow.shipped", "true")
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use ``partitions`` shuffle partitions while the block runs, then put
+    the session's own value back. A streaming query fixes its state
+    partitions when it first starts, so starting it inside the block sizes
+    its state without changing the session for other work."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -43,6 +43,7 @@ def start_live_engine(
     refine_trigger: Mapping[str, object] | None = None,
     scores_trigger: Mapping[str, object] | None = None,
     store: Callable[[], StoreClient] | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three queries; each reads the source on its own."""
     events = enriched_stream(messages)
@@ -50,7 +51,12 @@ def start_live_engine(
     scores_trigger = scores_trigger or {"processingTime": config.SCORES_TRIGGER}
     return [
         start_refine(
-            refine_stream(events), layout.refined, f"{layout.checkpoints}/refined", refine_trigger, "refine"
+            refine_stream(events),
+            layout.refined,
+            f"{layout.checkpoints}/refined",
+            refine_trigger,
+            "refine",
+            state_partitions=state_partitions,
         ),
         start_live_scores(
             live_score_updates(events, PREFERENCE),
@@ -60,6 +66,7 @@ def start_live_engine(
             scores_trigger,
             store,
             query_name="user_scores",
+            state_partitions=state_partitions,
         ),
         start_live_scores(
             live_score_updates(events, RANKING),
@@ -70,6 +77,7 @@ def start_live_engine(
             store,
             markers_root=layout.markers_root,
             query_name="product_scores",
+            state_partitions=state_partitions,
         ),
     ]
 

@@ -15,6 +15,7 @@ from clickflow.operators.gating import closed_days, closed_days_fill_gaps, closi
 from clickflow.operators.serving import serving_records
 from clickflow.sinks.changelog import write_changelog
 from clickflow.sinks.export import StoreClient, export_scores
+from clickflow.session import shuffle_partitions
 from clickflow.sinks.markers import read_bounds, write_bounds, write_day_markers
 
 PREFERENCE = "preference"
@@ -115,9 +116,11 @@ def start_live_scores(
     markers_root: str | None = None,
     query_name: str | None = None,
     fill_gaps: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit changed keys each micro-batch (update mode) into ``fan_out``.
-    The checkpoint keeps offsets and the running totals across restarts."""
+    The checkpoint keeps offsets and the running totals across restarts;
+    ``state_partitions`` sizes the totals' state of a fresh checkpoint."""
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(fan_out(kind, changelog_path, store, markers_root, fill_gaps))
@@ -126,4 +129,5 @@ def start_live_scores(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with shuffle_partitions(updates.sparkSession, state_partitions):
+        return writer.start()
