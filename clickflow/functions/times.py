@@ -35,9 +35,12 @@ def parse_event_time(c: Column | str) -> Column:
 
     Requires the session time zone to be UTC (see ``session.use_utc``)."""
     text = F.replace(_col(c), F.lit(UTC_SUFFIX), F.lit(""))
-    # Spark's cast wants seconds before a zone: '01:02Z' reads as '01:02:00Z'.
+    # Spark's cast wants seconds before a zone: '01:02Z' reads as
+    # '01:02:00Z'. The rewrite only runs for the rare text the plain cast
+    # refuses.
     timed = F.regexp_replace(text, MINUTES_THEN_ZONE, "$1:00$2")
-    return F.when(text.rlike(EVENT_TIME_SHAPE), timed.try_cast("timestamp"))
+    parsed = F.coalesce(text.try_cast("timestamp"), timed.try_cast("timestamp"))
+    return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
 
 
 def replay_time(c: Column | str) -> Column:
