@@ -70,3 +70,14 @@ def test_markers_are_idempotent(spark, scratch):
         dt.date(2019, 10, 1),
         dt.date(2019, 10, 2),
     ]
+
+
+def test_shuffle_partitions_block_restores_the_session(spark):
+    from clickflow.session import shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with shuffle_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with shuffle_partitions(spark, None):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
