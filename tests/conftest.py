@@ -1,9 +1,15 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# The tests state times as naive UTC datetimes, and PySpark converts naive
+# datetimes through the process's local zone, so the process runs in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
