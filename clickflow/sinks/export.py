@@ -71,10 +71,12 @@ class RedisStyleClient:
     def write_records(self, records: list[Record]) -> None:
         pipe = self._conn.pipeline()
         for key, member, score, ttl in records:
+            # Whole totals are stored as whole numbers ('35', not '35.0').
+            value = int(score) if score is not None and float(score).is_integer() else score
             if key.startswith("pref:"):
-                pipe.hset(key, member, score)
+                pipe.hset(key, member, value)
             else:
-                pipe.zadd(key, {member: score})
+                pipe.zadd(key, {member: value})
             pipe.expire(key, ttl)
         pipe.execute()
 

@@ -36,15 +36,24 @@ class RecordingConnection:
 def test_redis_style_client_uses_hashes_and_sorted_sets():
     conn = RecordingConnection()
     client = RedisStyleClient(conn)
-    client.write_records([("pref:user:u:today", "a", 3.0, 86400), ("cat:rank:x:today", "9", 4.0, 86400)])
+    client.write_records(
+        [
+            ("pref:user:u:today", "a", 3.0, 86400),
+            ("cat:rank:x:today", "9", 4.0, 86400),
+            ("pref:user:u:history", "b", 11.9, 172800),
+        ]
+    )
     assert conn.log == [
         [
-            ("hset", "pref:user:u:today", "a", 3.0),
+            ("hset", "pref:user:u:today", "a", 3),
             ("expire", "pref:user:u:today", 86400),
-            ("zadd", "cat:rank:x:today", {"9": 4.0}),
+            ("zadd", "cat:rank:x:today", {"9": 4}),
             ("expire", "cat:rank:x:today", 86400),
+            ("hset", "pref:user:u:history", "b", 11.9),
+            ("expire", "pref:user:u:history", 172800),
         ]
     ]
+    assert isinstance(conn.log[0][0][3], int)
 
 
 def test_export_in_chunks(spark, scratch):
