@@ -162,3 +162,30 @@ def test_fill_gaps_closes_every_date_across_batches(spark, scratch):
     query.awaitTermination()
     keys = sorted(r.key for r in list_markers(spark, scratch).collect())
     assert keys == [f"status/streaming_done_2019-10-0{d}.done" for d in (1, 2, 3, 4)]
+
+
+def test_fan_out_pushes_changed_totals_to_the_store(spark, scratch):
+    import json as jsonlib
+
+    from clickflow.sinks.export import FolderStoreClient
+
+    folder = f"{scratch}/in"
+    for i, rows in enumerate(BATCHES):
+        write_batch(folder, i, rows)
+    store = f"{scratch}/store"
+    updates = live_score_updates(source(spark, folder), PREFERENCE)
+    query = start_live_scores(
+        updates, PREFERENCE, f"{scratch}/log", f"{scratch}/ck", {"availableNow": True}, store=lambda: FolderStoreClient(store)
+    )
+    query.awaitTermination()
+    latest = {}
+    for name in sorted(os.listdir(store)):
+        with open(os.path.join(store, name), encoding="utf-8") as f:
+            for line in f:
+                rec = jsonlib.loads(line)
+                assert rec["ttl_seconds"] == 86400
+                previous = latest.get((rec["key"], rec["member"]))
+                if previous is None or rec["ts"] >= previous[1]:
+                    latest[(rec["key"], rec["member"])] = (rec["score"], rec["ts"])
+    pushed = {key.split(":")[2]: score for (key, _), (score, _) in latest.items()}
+    assert pushed == {k: float(v) for k, v in EXPECTED_TOTALS.items()}
