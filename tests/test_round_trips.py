@@ -140,7 +140,10 @@ def test_archive_csv_round_trip(spark, tmp_path):
         writer.writeheader()
         for row in TRICKY:
             writer.writerow({**row, "extra": "ignored"})
-    got = sorted(tuple(r) for r in read_event_csv(spark, str(path)).collect())
+    df = read_event_csv(spark, str(path))
+    # One gzip file is one split; the reader spreads it over every core.
+    assert df.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    got = sorted(tuple(r) for r in df.collect())
     want = sorted(tuple(row[c] or None for c in RAW_FIELDS) for row in TRICKY)
     assert [tuple(v if v != "" else None for v in r) for r in got] == want
 
