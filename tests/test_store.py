@@ -5,6 +5,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clickflow.operators import serving
 
@@ -150,3 +152,26 @@ def test_snapshot_upsert_is_idempotent(spark):
     twice = serving.upsert(once, updates, ["user_id", "category_code"])
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted(tuple(r) for r in once.collect()) == [("u", "a", 5), ("u", "b", 2), ("v", "c", 1)]
+
+
+writes_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["pref:user:1:today", "cat:rank:x:today", "pref:user:2:history"]),
+        st.sampled_from("abc"),
+        st.integers(0, 5 * 24 * 60),
+        st.sampled_from([86400, 172800]),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(writes_strategy, st.integers(0, 6 * 24))
+def test_state_matches_simulation_on_generated_writes(spark, writes, hours):
+    rows = [
+        (i, key, member, str(i), ttl, T0 + dt.timedelta(minutes=minute), 0)
+        for i, (key, member, minute, ttl) in enumerate(writes)
+    ]
+    as_of = T0 + dt.timedelta(hours=hours)
+    assert state_rows(spark, rows, as_of) == simulate(rows, as_of)
