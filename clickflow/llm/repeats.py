@@ -28,11 +28,13 @@ LENGTH = 50
 KEY = 20
 #: Strings in a segment; a segment has this many bytes and LENGTH - 1 more.
 SEGMENT_STRINGS = 47
+#: Segments sorted together, unless more have one owner.
+SORTED_SEGMENTS = 4096
 #: Text behind one cell.
 CELL_BYTES = 16 << 20
 #: A filter of this many bits keeps owners with a single segment at home.
 FILTER_BITS = 28
-SLICE_BITS = 22
+SLICE_BITS = 20
 
 PIECES = "cell int, docs array<bigint>, starts array<bigint>, ends array<bigint>, bytes binary"
 
@@ -132,24 +134,39 @@ def first_documents(data: np.ndarray, stops: np.ndarray, first: np.ndarray) -> n
     shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
     if not len(shared):
         return found
-    sizes = np.diff(stops)[shared]
+    shared = shared[np.argsort(codes[shared], kind="stable")]
+    ends = np.flatnonzero(np.append(codes[shared][1:] != codes[shared][:-1], True)) + 1
+    at = 0
+    while at < len(shared):
+        # Whole owners, in portions that fit a processor's cache.
+        end = ends[min(np.searchsorted(ends, at + SORTED_SEGMENTS), len(ends) - 1)]
+        part, at = shared[at:end], end
+        places, least = _least_documents(data, stops[part], stops[part + 1], first[part])
+        found[_spread(origin[part], strings[part])[places]] = least
+    return found
+
+
+def _least_documents(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the strings of some segments, counted through, and the least document with each."""
+    sizes = ends - starts
     tails = np.cumsum(sizes + 1) - 1
-    starts = tails - sizes
+    heads = tails - sizes
     symbols = np.zeros(tails[-1] + 1, np.uint8)
-    symbols[_spread(starts, sizes)] = data[_spread(stops[shared], sizes)] + 1  # no byte of UTF-8 is 255
-    order = sorted_suffixes(symbols, tails, starts)
+    symbols[_spread(heads, sizes)] = data[_spread(starts, sizes)] + 1  # no byte of UTF-8 is 255
+    order = sorted_suffixes(symbols, tails.astype(np.int32), heads)
     segment = np.searchsorted(tails, order)
     long = order + LENGTH <= tails[segment]
     order, segment = order[long], segment[long]
     new = np.ones(len(order), bool)
-    for at in range(1, len(order), 1 << 18):
-        own = order[at - 1 : at + (1 << 18)]
-        texts = np.lib.stride_tricks.sliding_window_view(symbols, LENGTH)[own]
-        new[at : at + len(own) - 1] = (texts[1:] != texts[:-1]).any(1)
-    heads = np.flatnonzero(new)
-    least = np.minimum.reduceat(first[shared][segment], heads)
-    found[origin[shared][segment] + order - starts[segment]] = np.repeat(least, np.diff(np.append(heads, len(order))))
-    return found
+    texts = np.lib.stride_tricks.sliding_window_view(symbols, LENGTH)
+    for at in range(1, len(order), 1 << 16):
+        own = texts[order[at - 1 : at + (1 << 16)]]
+        new[at : at + len(own) - 1] = (own[1:] != own[:-1]).any(1)
+    groups = np.flatnonzero(new)
+    least = np.minimum.reduceat(first[segment], groups)
+    strings = sizes - LENGTH + 1
+    places = (np.cumsum(strings) - strings)[segment] + order - heads[segment]
+    return places, np.repeat(least, np.diff(np.append(groups, len(order))))
 
 
 def repeated_in_cell(cell: pa.Table, cells: int) -> pa.Table:
@@ -203,14 +220,26 @@ def shared_owners(texts: DataFrame) -> np.ndarray:
                 parts = [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["slice", "places"])
 
-    def counted(rows: pa.Table) -> pa.Table:
-        seen = np.zeros(1 << SLICE_BITS, np.uint8)
-        for part in rows["places"]:
-            places, counts = np.unique(np.frombuffer(part.as_py(), np.uint32) & np.uint32((1 << SLICE_BITS) - 1), return_counts=True)
-            seen[places] = np.minimum(seen[places] + counts, 2)
-        return pa.table({"slice": rows["slice"][:1], "bits": pa.array([np.packbits(seen > 1).tobytes()], pa.binary())})
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, seen = None, np.zeros(1 << SLICE_BITS, np.uint8)
+
+        def packed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())], ["slice", "bits"])
 
-    slices = texts.mapInArrow(noted, "slice int, places binary").groupBy("slice").applyInArrow(counted, "slice int, bits binary")
+        for batch in batches:
+            for row, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if row != number:
+                    if number is not None:
+                        yield packed()
+                    number, seen = row, np.zeros(1 << SLICE_BITS, np.uint8)
+                places = np.frombuffer(part.as_buffer(), np.uint32) & np.uint32((1 << SLICE_BITS) - 1)
+                again = places[1:][places[1:] == places[:-1]]
+                seen[places] = np.minimum(seen[places] + 1, 2)
+                seen[again] = 2
+        if number is not None:
+            yield packed()
+
+    slices = texts.mapInArrow(noted, "slice int, places binary").repartition("slice").sortWithinPartitions("slice").mapInArrow(counted, "slice int, bits binary")
     bits = np.zeros((1 << (FILTER_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
     for row in slices.collect():  # 2 ** FILTER_BITS bits, whatever the corpus
         bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
