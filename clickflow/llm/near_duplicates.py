@@ -16,11 +16,11 @@ Work on a group of copies stays linear in its size:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected_components
@@ -33,7 +33,7 @@ PERMUTATIONS = 48
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Members of a bucket compared with each other at a time.
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 512
 
 _draw = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _draw.integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,8 +107,9 @@ def links_across(members: pa.Table, percent: int) -> pa.Table:
     stops = np.asarray(sets.offsets) - np.asarray(sets.offsets)[0]
     _, codes = np.unique(np.asarray(sets.flatten()), return_inverse=True)
     sizes, marked = np.diff(stops), np.zeros(codes.max() + 1, np.int64)
+    names, counts = np.unique(group, return_counts=True)
     a, b = [], []
-    for k in range(len(ids)):
+    for k in np.flatnonzero(group != names[counts.argmax()]).tolist():  # the largest component is met by all others
         if (group == group[k]).all():
             break
         own = codes[stops[k] : stops[k + 1]]
@@ -124,6 +125,27 @@ def links_across(members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Members of split buckets, dealt to blocks in which all members of different components meet.
+
+    Members of a bucket's largest component need no comparison with each other.
+    They are cut into chunks that meet the chunks of the rest, and the chunks
+    of the rest meet each other.
+    """
+    in_main = F.col("component") == F.col("main.component")
+    main_chunks = F.ceil(F.col("main.n") / BLOCK_MEMBERS).cast("int")
+    rest_chunks = F.ceil((F.col("n") - F.col("main.n")) / BLOCK_MEMBERS).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(in_main, main_chunks).otherwise(rest_chunks)).cast("int")
+
+    def each(chunks: Column, of_main: bool, i: Callable[[Column], Column], j: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), chunks - 1), lambda x: F.struct(F.lit(of_main).alias("of_main"), i(x).alias("i"), j(x).alias("j")))
+
+    rest_pairs = F.filter(each(rest_chunks, False, lambda x: F.least(own, x), lambda x: F.greatest(own, x)), lambda x: x["i"] < x["j"])
+    rest = F.concat(each(main_chunks, True, lambda x: x, lambda x: own), rest_pairs)
+    blocks_of = F.when(in_main, each(rest_chunks, True, lambda x: own, lambda x: x)).otherwise(rest)
+    return members.select("bucket", "doc_id", "component", F.explode(blocks_of).alias("block")).select("bucket", "doc_id", "component", "block.*")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -151,13 +173,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     component = F.coalesce("component", "doc_id")
     labelled = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", "n", component.alias("component"))
+    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(doc_id))").alias("members"))
+    split = groups.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.expr("bit_xor(members)").alias("members"), F.count("*").alias("groups"))
     # Buckets of the same members, as several bands give them, are compared once.
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.expr("bit_xor(xxhash64(doc_id))").alias("members"), F.count("*").alias("size"))
-    split = split.where("low < high").groupBy("members", "size").agg(F.min("bucket").alias("bucket")).select("bucket")
-    chunks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
-    spread = labelled.join(split, "bucket").select("bucket", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
-    blocked = spread.join(sets, "doc_id").groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    split = split.where("groups > 1").groupBy("members", "n").agg(F.min(F.struct("bucket", "main")).alias("one")).select("one.*", "n")
+    spread = in_blocks(labelled.drop("n").join(split, "bucket"))
+    blocked = spread.join(sets, "doc_id").groupBy("bucket", "of_main", "i", "j")
     more = blocked.applyInArrow(lambda block: links_across(block, percent), "a bigint, b bigint")
     all_links = links.unionByName(more)
 
