@@ -48,9 +48,9 @@ def state_size(spark: SparkSession) -> int:
 
 
 def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The stored topic records of ``root`` as a stream."""
+    """The stored topic records of ``root`` as a stream, whether the table is one file or a folder of them."""
     use_utc(spark)
-    return read_message_files(spark, root, glob="event_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+    return read_message_files(spark, f"{root.rstrip('/')}/event_messages.parquet*", max_files_per_trigger=max_files_per_trigger)
 
 
 def _changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.plans import live
 from clickflow.schema import REFINED_SCHEMA
 from clickflow.sinks.changelog import fold_changelog
 from clickflow.sinks.refined import append_batch
 from clickflow.sources.refined import read_refined
 from clickflow.streaming.live_scores import PREFERENCE, live_score_updates, start_live_scores
 from clickflow.streaming.refine import refine_stream, start_refine
+from tests.helpers import multiset
 
 DAY = dt.datetime(2019, 10, 3, tzinfo=dt.timezone.utc)
 
@@ -189,3 +191,12 @@ def test_fan_out_pushes_changed_totals_to_the_store(spark, scratch):
                     latest[(rec["key"], rec["member"])] = (rec["score"], rec["ts"])
     pushed = {key.split(":")[2]: score for (key, _), (score, _) in latest.items()}
     assert pushed == {k: float(v) for k, v in EXPECTED_TOTALS.items()}
+
+
+def test_topic_table_may_be_a_folder_of_files(spark, data_dir, scratch):
+    records = spark.read.parquet(f"{data_dir}/sf0.001/event_messages.parquet")
+    records.repartition(3).write.parquet(f"{scratch}/event_messages.parquet")
+    one, several = live.stream_user_scores(spark, f"{data_dir}/sf0.001"), live.stream_user_scores(spark, scratch)
+    totals = ["user_id", "category_code", "total_score"]
+    want = multiset(one.select(*totals).collect())
+    assert want and multiset(several.select(*totals).collect()) == want
