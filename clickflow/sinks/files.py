@@ -73,6 +73,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, _path(spark, dst)))
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename, or raise where the file system reports that it did not."""
+    if not rename(spark, src, dst):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
 def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
     """Remove a path this library created earlier in the same job."""
     fs, p = _fs(spark, path)

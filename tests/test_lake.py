@@ -6,7 +6,8 @@ import os
 import pytest
 
 from clickflow.plans.events import refined_events
-from clickflow.sinks.refined import compact_day, partition_dir, write_refined
+from clickflow.sinks import files
+from clickflow.sinks.refined import append_batch, compact_day, partition_dir, write_refined
 from clickflow.sources.refined import read_refined
 from tests.helpers import multiset
 
@@ -51,3 +52,20 @@ def test_compaction_keeps_rows_and_other_days(spark, refined, scratch):
     assert [f for f in files_under(table) if ("day=29" not in f or "month=11" not in f) and "/_" not in f] == other
     assert multiset(read_refined(spark, table).collect()) == before_all
     assert not compact_day(spark, table, dt.date(2030, 1, 1))
+
+
+def test_compaction_keeps_rows_appended_meanwhile_and_replays_add_none(spark, refined, scratch, monkeypatch):
+    table, day = f"{scratch}/refined", dt.date(2019, 11, 29)
+    batch = refined.where("month = 11 and day = 29")
+    append_batch(batch, table, 0)
+    rename = files.move
+
+    def late_append(spark, src, dst):
+        monkeypatch.setattr(files, "move", rename)
+        append_batch(batch, table, 1)
+        rename(spark, src, dst)
+
+    monkeypatch.setattr(files, "move", late_append)
+    assert compact_day(spark, table, day)
+    append_batch(batch, table, 0)
+    assert read_refined(spark, table).count() == 2 * batch.count() > 0
