@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.session import checkpoint_root
+
 from clickflow import config
 from clickflow.operators.history import _decayed_tenths, trailing_days
 
@@ -39,6 +41,9 @@ def ordered_positions(
     ranged = (df.repartitionByRange(parts, *keys, *order) if parts else df.repartitionByRange(*keys, *order))
     ranged = ranged.sortWithinPartitions(*keys, *order)
     tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    # Both uses below must see the same ranges, and Spark may sample others when it plans them apart.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     spans = tagged.groupBy(*partition, "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*partition).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
