@@ -4,25 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickflow.schema import RAW_SCHEMA
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def message_text(value: Column | str) -> Column:
     """Record bytes as UTF-8 text; NULL when they are not valid UTF-8."""
     col = F.col(value) if isinstance(value, str) else value
     return F.try_validate_utf8(col.cast("string"))
 
 
+def _only_object(value: Column | str) -> Column:
+    """The record read as the one element of a JSON array, so that text after
+    the object, or a second object, makes it invalid."""
+    listed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit("]")), ArrayType(RAW_SCHEMA), _STRICT_JSON)
+    return F.when(F.size(listed) == 1, listed[0])
+
+
 def decode_value(value: Column | str) -> Column:
     """Struct of the seven raw text fields parsed from a JSON object.
 
     Members are matched by exact name; numbers and booleans come back as
     their JSON text; missing or null members and anything that is not a
     JSON object give NULL fields."""
-    return F.from_json(message_text(value), RAW_SCHEMA)
+    return _only_object(value)
 
 
 def is_json_object(value: Column | str) -> Column:
     """True when the record is valid UTF-8 holding one JSON object."""
-    return F.coalesce(F.json_object_keys(message_text(value)).isNotNull(), F.lit(False))
+    return F.coalesce(_only_object(value).isNotNull(), F.lit(False))

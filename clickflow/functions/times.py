@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 # optional 'Z' or numeric offset. Fields after the year take 1 or 2 digits.
 EVENT_TIME_SHAPE = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 )
 
 # A time given to the minute, then a zone or nothing: seconds are missing.
-MINUTES_THEN_ZONE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2})(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+MINUTES_THEN_ZONE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2})(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 # The replay checks the first 19 characters against year-month-day
 # hour:minute:second, as a strict strptime of '%Y-%m-%d %H:%M:%S' would.
 REPLAY_TIME_CHARS = 19
-REPLAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+REPLAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 REPLAY_TIME_FORMAT = "yyyy-M-d H:m:s"
 
 UTC_SUFFIX = " UTC"

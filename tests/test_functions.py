@@ -136,3 +136,15 @@ def test_key_parsing(spark, key, owner, category, third):
         preference_owner(F.col("k")), ranking_category(F.col("k")), key_third_field(F.col("k"))
     ).first()
     assert tuple(row) == (owner, category, third)
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    # Made-up records: text after the object, two objects, single quotes, a number that JSON lacks.
+    bad = ['{"user_id":"u"} trailing', '{"user_id":"u"}{"user_id":"v"}', "{'user_id':'u'}", '{"user_id":NaN}', "null", "[]", ""]
+    rows = spark.createDataFrame([(v,) for v in bad], "v string").select(decode_value("v")["user_id"].alias("u"), is_json_object("v").alias("o")).collect()
+    assert [tuple(r) for r in rows] == [(None, False)] * len(bad)
+
+
+def test_times_end_where_the_text_ends(spark):
+    row = spark.createDataFrame([("2019-10-02 7:08:27\n",)], "t string").select(parse_event_time("t").alias("p"), valid_event_time("t").alias("v")).first()
+    assert (row.p, row.v) == (None, False)
