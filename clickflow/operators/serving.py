@@ -41,9 +41,11 @@ def serving_records(
     product_scores: DataFrame | None = None,
     history: DataFrame | None = None,
     yesterday: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Scores shaped as store records (key, member, score, ttl_seconds) with
-    the four key patterns; rows without an owner or member are skipped."""
+    the four key patterns; rows without an owner or member are skipped.
+    Columns named in ``keep`` are carried along."""
     shapes = [
         (user_scores, config.LIVE_PREFERENCE_KEY, "user_id", "category_code", "total_score", config.LIVE_TTL_SECONDS),
         (product_scores, config.LIVE_RANKING_KEY, "category_code", "product_id", "pop_score", config.LIVE_TTL_SECONDS),
@@ -56,6 +58,7 @@ def serving_records(
             F.col(member).cast("string").alias("member"),
             F.col(score).cast("double").alias("score"),
             F.lit(ttl).cast("int").alias("ttl_seconds"),
+            *keep,
         )
         for df, pattern, owner, member, score, ttl in shapes
         if df is not None

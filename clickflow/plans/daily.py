@@ -12,6 +12,7 @@ from clickflow import config
 from clickflow.operators import gating, history, serving
 from clickflow.plans import events
 from clickflow.session import checkpoint_root, use_utc, work_dir
+from clickflow.sinks.export import ScoreStore
 from clickflow.sinks.refined import compact_day
 from clickflow.sources.refined import read_refined
 from clickflow.sources.tables import read_table
@@ -21,16 +22,19 @@ log = logging.getLogger(__name__)
 _PREFERENCE_SCHEMA = "user_id string, category_code string, final_score double"
 
 
-def publish_daily(records: DataFrame, store_path: str, run_date: dt.date) -> None:
-    """Upsert a run's records into the store's daily log, partition
-    ``batch_id = yyyyMMdd``; rerunning a date replaces its own partition."""
-    batch = int(run_date.strftime("%Y%m%d"))
-    (
-        records.withColumn("batch_id", F.lit(batch).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(store_path)
+def publish_daily(store: ScoreStore, preferences: DataFrame, products: DataFrame) -> None:
+    """Upsert the history preferences and yesterday's rankings of one or more
+    run dates (column ``run_date``) into the store, TTL 2 days.
+
+    The batch of a run date is yyyyMMdd, so running a date again replaces its
+    own writes. Write times ascend with the run date, as if the dates had been
+    run one after the other."""
+    date = F.col("run_date")
+    store.write(
+        serving.serving_records(history=preferences, yesterday=products, keep=["run_date"]),
+        "daily",
+        F.date_format(date, "yyyyMMdd"),
+        F.timestamp_add("MICROSECOND", F.date_diff(date, F.current_date()), F.current_timestamp()),
     )
 
 
@@ -45,7 +49,7 @@ def run_daily_batch(
     refined_path: str,
     markers: DataFrame,
     run_date: dt.date,
-    store_path: str,
+    store: ScoreStore,
     compact: bool = True,
 ) -> DataFrame:
     """Daily job for run date D, once D's marker exists.
@@ -65,11 +69,11 @@ def run_daily_batch(
     prefs = history.decayed_preferences(refined, run_date).checkpoint()
     products = history.daily_product_scores(refined, run_date)
     pref_count, product_count = Observation("preferences"), Observation("products")
-    records = serving.serving_records(
-        history=prefs.observe(pref_count, F.count(F.lit(1)).alias("rows")),
-        yesterday=products.observe(product_count, F.count(F.lit(1)).alias("rows")),
+    publish_daily(
+        store,
+        prefs.observe(pref_count, F.count(F.lit(1)).alias("rows")).withColumn("run_date", F.lit(run_date)),
+        products.observe(product_count, F.count(F.lit(1)).alias("rows")).withColumn("run_date", F.lit(run_date)),
     )
-    publish_daily(records, store_path, run_date)
     log.info(
         "daily job %s: %s preference rows, %s product rows",
         run_date,
@@ -82,39 +86,32 @@ def run_daily_batch(
 
 
 def run_scheduled_backfill(
-    refined: DataFrame, runs: DataFrame, markers: DataFrame, store_path: str | None = None
+    refined: DataFrame, runs: DataFrame, markers: DataFrame, store: ScoreStore | None = None
 ) -> DataFrame:
-    """Catch-up over every requested run date whose marker exists.
+    """Catch-up over every requested run date whose marker exists; its history
+    preferences per run date.
 
     All ready dates are computed in one job (refined rows fanned out to the
     run dates that see them, then one aggregation), which gives each date
-    exactly what its own run gives; waiting dates are logged. With a store,
-    every date's results go to its own ``batch_id`` partition, so the
-    store's latest-run fold equals applying the dates in ascending order.
-    The result is checkpointed, so the store write and the caller share one
-    computation."""
+    exactly what its own run gives; waiting dates are logged. Only the days
+    that some ready date can see are read. With a store, preferences and
+    yesterday's rankings are published as the daily job does. The result is
+    checkpointed, so the store write and the caller share one computation."""
     checkpoint_root(refined.sparkSession)
-    gate = gating.ready_days(runs, markers)
-    waiting = sorted(r.run_date for r in gate.where(~F.col("ready")).collect())
+    # One row per requested calendar date: bounded by the span's day count.
+    gate = gating.ready_days(runs, markers).where(F.col("run_date").isNotNull()).collect()
+    waiting = sorted(r.run_date for r in gate if not r.ready)
     if waiting:
         log.info("run dates waiting for markers: %s", ", ".join(str(d) for d in waiting))
-    ready = gate.where(F.col("ready") & F.col("run_date").isNotNull()).select("run_date")
-    # One row per requested calendar date: bounded by the span's day count.
-    result = history.backfill_history(refined, None, None).join(F.broadcast(ready), "run_date", "left_semi").checkpoint()
-    if store_path is not None:
-        records = result.where(F.col("user_id").isNotNull() & F.col("category_code").isNotNull()).select(
-            F.concat(F.lit("pref:user:"), F.col("user_id"), F.lit(":history")).alias("key"),
-            F.col("category_code").alias("member"),
-            F.col("final_score").alias("score"),
-            F.lit(config.HISTORY_TTL_SECONDS).alias("ttl_seconds"),
-            F.date_format("run_date", "yyyyMMdd").cast("bigint").alias("batch_id"),
-        )
-        (
-            records.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(store_path)
-        )
+    ready = sorted({r.run_date for r in gate if r.ready})
+    if not ready:
+        return history.backfill_history(refined.limit(0), None, None)
+    first, last = ready[0], ready[-1]
+    seen = history.trailing_days(refined, last, days=(last - first).days + max(config.DECAY_TENTHS))
+    requested = F.col("run_date").isin(ready)
+    result = history.backfill_history(seen, first, last).where(requested).checkpoint()
+    if store is not None:
+        publish_daily(store, result, history.backfill_product_scores(seen, first, last).where(requested))
     return result
 
 
@@ -122,12 +119,11 @@ def scheduled_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Catch-up over the requested runs of ``batch_runs`` gated by
     ``day_markers``, on the refined rows of the archive."""
     use_utc(spark)
-    store = f"{work_dir(spark, 'backfill-store')}/history"
     return run_scheduled_backfill(
         events.refined_events(spark, root),
         read_table(spark, root, "batch_runs"),
         read_table(spark, root, "day_markers"),
-        store,
+        ScoreStore(work_dir(spark, "backfill-store")),
     )
 
 

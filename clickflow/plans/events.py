@@ -15,8 +15,7 @@ from clickflow.operators import dedup, enrich, history, ingest, ranking, scores,
 from clickflow.plans import sql
 from clickflow.schema import ARCHIVE_FIELDS
 from clickflow.session import use_utc, work_dir
-from clickflow.sinks.export import FolderStoreClient, read_folder_store
-from clickflow.sinks.export import export_scores as push_records
+from clickflow.sinks.export import NoServer, ScoreStore
 from clickflow.sources.tables import read_table
 
 RUN_DATE = config.DEFAULT_RUN_DATE
@@ -434,18 +433,12 @@ FROM ({DAILY_PRODUCT_SCORES_SQL}) WHERE category_code IS NOT NULL AND product_id
 
 def export_scores(spark: SparkSession, root: str) -> DataFrame:
     """Push the store records of the live and daily scores through a store
-    client, one per partition in bounded chunks, then read back what the
-    store holds: the latest write per (key, member).
-
-    The client is the folder-backed stand-in, so the folder must be visible
-    to every executor (local disk in local mode, a shared mount on a
-    cluster)."""
-    folder = work_dir(spark, "store-export")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    push_records(serving_records(spark, root), lambda: FolderStoreClient(local), chunk_size=500)
-    written = read_folder_store(spark, local).withColumn("write_id", F.monotonically_increasing_id())
-    return serving.latest_writes(written, ["key", "member"], ["score", "ttl_seconds"]).select(
-        "key", "member", "score", "ttl_seconds"
+    client, one per task in bounded chunks, then read back what the store
+    holds: the latest write per (key, member)."""
+    store = ScoreStore(work_dir(spark, "store-export"), NoServer, chunk_size=500)
+    store.write(serving_records(spark, root), "export", 0)
+    return serving.latest_writes(store.read(spark), ["key", "member"], ["score", "ttl_seconds"]).select(
+        "key", "member", F.col("score").cast("double").alias("score"), "ttl_seconds"
     )
 
 

@@ -18,11 +18,12 @@ from clickflow.plans import messages as message_plans
 from clickflow.session import use_utc, work_dir
 from clickflow.sinks import files
 from clickflow.sinks.changelog import fold_changelog
+from clickflow.sinks.export import ScoreStore
 from clickflow.sinks.markers import list_markers, write_day_markers as write_markers
 from clickflow.schema import MESSAGE_SCHEMA
 from clickflow.sources.messages import read_message_files, read_text_stream
 from clickflow.sources.refined import read_refined
-from clickflow.streaming.engine import EngineLayout, start_live_engine
+from clickflow.streaming.engine import EngineLayout, run_to_end, start_live_engine
 from clickflow.streaming.live_scores import PREFERENCE, RANKING, live_score_updates, start_live_scores
 from clickflow.streaming.refine import enriched_stream, refine_stream, start_refine
 
@@ -86,9 +87,10 @@ def run_live_scores(
     dedup: bool = False,
     period: str | None = None,
     markers_root: str | None = None,
+    store: ScoreStore | None = None,
 ) -> DataFrame:
-    """Run one live score job to the end of the stream; its final state,
-    folded from the changelog."""
+    """Run one live score job to the end of the stream, its changed totals
+    going to ``store`` too; its final state, folded from the changelog."""
     changelog = f"{folder}/changelog"
     updates = live_score_updates(enriched_stream(messages), kind, dedup=dedup, period=period)
     query = start_live_scores(
@@ -97,6 +99,7 @@ def run_live_scores(
         changelog,
         f"{folder}/_checkpoints/{kind}",
         AVAILABLE_NOW,
+        store=store,
         markers_root=markers_root,
         state_partitions=state_size(spark),
     )
@@ -118,7 +121,8 @@ def run_live_scores(
 
 def stream_user_scores(spark: SparkSession, root: str) -> DataFrame:
     """Final live preference totals of the streaming job."""
-    return run_live_scores(spark, topic_stream(spark, root), work_dir(spark, "stream-user-scores"), PREFERENCE)
+    folder = work_dir(spark, "stream-user-scores")
+    return run_live_scores(spark, topic_stream(spark, root), folder, PREFERENCE, store=ScoreStore(f"{folder}/store"))
 
 
 STREAM_USER_SCORES_SQL = f"""{message_plans.DECODED_ENRICHED}
@@ -130,7 +134,8 @@ def stream_product_scores(spark: SparkSession, root: str) -> DataFrame:
     """Final live ranking totals of the streaming job, which also closes
     days and writes their markers."""
     folder = work_dir(spark, "stream-product-scores")
-    return run_live_scores(spark, topic_stream(spark, root), folder, RANKING, markers_root=folder)
+    store = ScoreStore(f"{folder}/store")
+    return run_live_scores(spark, topic_stream(spark, root), folder, RANKING, markers_root=folder, store=store)
 
 
 STREAM_PRODUCT_SCORES_SQL = f"""{message_plans.DECODED_ENRICHED}
@@ -172,10 +177,14 @@ def live_engine(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "live-engine")
     layout = EngineLayout.under(folder)
     queries = start_live_engine(
-        topic_stream(spark, root), layout, AVAILABLE_NOW, AVAILABLE_NOW, state_partitions=state_size(spark)
+        topic_stream(spark, root),
+        layout,
+        AVAILABLE_NOW,
+        AVAILABLE_NOW,
+        store=ScoreStore(f"{folder}/store"),
+        state_partitions=state_size(spark),
     )
-    for query in queries:
-        query.awaitTermination()
+    run_to_end(queries)
     ranking = fold_changelog(
         _changelog(spark, layout.ranking_changelog, _RANKING_SCHEMA),
         ["category_code", "product_id"],

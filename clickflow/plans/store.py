@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from clickflow import config
 from clickflow.operators import ranking, serving
 from clickflow.plans import sql
-from clickflow.session import use_utc
+from clickflow.session import use_utc, work_dir
+from clickflow.sinks.changelog import write_changelog
 from clickflow.sources.tables import read_table
 
 AS_OF = config.DEFAULT_AS_OF
@@ -76,8 +77,11 @@ SELECT key, member, score, batch_id, CAST(written_at AS TIMESTAMP) AS written_at
 
 
 def score_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """Live updates keyed by (key, member, batch_id), retries collapsed."""
-    return serving.score_changelog(writes(spark, root))
+    """Live updates keyed by (key, member, batch_id), retries collapsed:
+    written as a changelog partitioned by batch and read back."""
+    path, changelog = work_dir(spark, "score-changelog"), serving.score_changelog(writes(spark, root))
+    write_changelog(changelog, path)
+    return spark.read.schema(changelog.schema).parquet(path).select(*changelog.columns)
 
 
 SCORE_CHANGELOG_SQL = f"""

@@ -10,6 +10,7 @@ a private folder of its own.
 from __future__ import annotations
 
 import contextlib
+import io
 import os
 import tempfile
 import uuid
@@ -18,6 +19,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from clickflow.sinks import files
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -99,25 +102,20 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, for
     the steps that run Python per partition (store export).
 
-    A zip of the package is added to the session once. It is built under the
-    checkpoint root when that is a local folder; on a cluster, ship the
-    package with ``--py-files`` instead."""
+    A zip of the package is written below the checkpoint root, which every
+    executor reads, and added to the session once."""
     if spark.conf.get("spark.clickflow.shipped", "false") == "true":
         return
-    root = checkpoint_root(spark)
-    local = root[len("file:") :] if root.startswith("file:") else root
-    if "://" in local:
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(local, "clickflow-work", f"package-{uuid.uuid4().hex[:12]}")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "clickflow.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    archive = f"{work_dir(spark, 'package')}/clickflow.zip"
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as zf:
         for base, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    files.write_bytes(spark, archive, content.getvalue())
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.clickflow.shipped", "true")
 

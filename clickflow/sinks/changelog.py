@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_changelog(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's emitted totals into partition ``batch_id``; a
-    replayed batch overwrites its own partition only."""
+def write_changelog(totals: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Write emitted totals into partition ``batch_id``; a replayed batch
+    overwrites its own partition only. Without a ``batch_id`` the rows carry
+    their own, and each batch of theirs is replaced."""
+    if batch_id is None:
+        totals = totals.hint("rebalance", "batch_id")
+    else:
+        totals = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
+        totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)

@@ -1,28 +1,25 @@
-"""Pushing score records into a key-value store, one connection per
-partition, in bounded chunks.
-
-A client factory is called once per partition on the executors. The client
-must offer ``write_records(records)`` taking a list of
-``(key, member, score, ttl_seconds)`` and ``close()``.
-``RedisStyleClient`` adapts a redis-py style client (hashes for preference
-keys, sorted sets for ranking keys); ``FolderStoreClient`` appends the
-records as JSON-lines files to a folder, an offline stand-in whose contents
-Spark reads back as the store's write log.
+"""The serving store: a log of score writes, and a key-value server behind it.
+
+The live, daily and catch-up jobs all write to one ``ScoreStore``, and the
+serving answers are folds of its log. A store may also have a client, which
+sends the same writes to a key-value server: one connection per task, in
+bounded chunks. A client offers ``write_records(records)``, taking a list of
+``(key, member, score, ttl_seconds)``, and ``close()``.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.schema import SCORE_WRITE_SCHEMA
 from clickflow.session import ship_package
+from clickflow.sinks import files
 
 Record = tuple[str, str, float, int]
 
@@ -33,31 +30,75 @@ class StoreClient(Protocol):
     def close(self) -> None: ...
 
 
-def _chunks(rows: Iterable[Any], size: int) -> Iterator[list[Record]]:
-    chunk: list[Record] = []
-    for row in rows:
-        chunk.append((row["key"], row["member"], row["score"], row["ttl_seconds"]))
-        if len(chunk) >= size:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
+def export_scores(records: DataFrame, client_factory: Callable[[], StoreClient], chunk_size: int = 1000) -> DataFrame:
+    """``records``, each passed on once a client has written it.
 
-def export_scores(records: DataFrame, client_factory: Callable[[], StoreClient], chunk_size: int = 1000) -> None:
-    """Send every record through one client per partition, ``chunk_size``
-    records per call, so memory stays bounded whatever a partition holds."""
+    The records are sent while the result is computed, so write the result
+    once. ``client_factory`` is called once per task; the client gets
+    ``chunk_size`` records at a time, whatever a task holds. A task that is
+    run again repeats its writes, which sets the same scores again."""
     ship_package(records.sparkSession)
 
-    def push(rows: Iterable[Any]) -> None:
+    def push(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
         try:
-            for chunk in _chunks(rows, chunk_size):
-                client.write_records(chunk)
+            for batch in batches:
+                for at in range(0, batch.num_rows, chunk_size):
+                    chunk = batch.slice(at, chunk_size)
+                    fields = [chunk.column(name).to_pylist() for name in ("key", "member", "score", "ttl_seconds")]
+                    client.write_records(list(zip(*fields)))
+                yield batch
         finally:
             client.close()
 
-    records.select("key", "member", "score", "ttl_seconds").foreachPartition(push)
+    return records.mapInArrow(push, records.schema)
+
+
+def _score_text() -> Column:
+    """Whole totals as whole numbers ('35', not '35.0')."""
+    score = F.col("score")
+    return F.when(score == F.floor(score), F.floor(score).cast("string")).otherwise(score.cast("string"))
+
+
+@dataclass(frozen=True)
+class ScoreStore:
+    """The write log under the folder ``log`` and, with ``client``, a
+    key-value server that gets every write before the log does."""
+
+    log: str
+    client: Callable[[], StoreClient] | None = None
+    chunk_size: int = 1000
+
+    def write(self, records: DataFrame, job: str, batch_id: int | Column, written_at: Column | None = None) -> None:
+        """Upsert a job's records (key, member, score, ttl_seconds).
+
+        Each job has a folder of its own in the log, partitioned by
+        ``batch_id``: jobs can write at the same time, and a repeated batch
+        replaces its own writes only."""
+        timed = records.select(
+            "key",
+            "member",
+            "score",
+            "ttl_seconds",
+            (F.current_timestamp() if written_at is None else written_at).alias("written_at"),
+            (F.lit(batch_id) if isinstance(batch_id, int) else batch_id).cast("bigint").alias("batch_id"),
+        )
+        if self.client is not None:
+            timed = export_scores(timed, self.client, self.chunk_size)
+        (
+            timed.withColumn("score", _score_text())
+            .withColumn("write_id", F.monotonically_increasing_id())
+            .select(*SCORE_WRITE_SCHEMA.names)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.log.rstrip('/')}/job={job}")
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All writes of all jobs; none before the first."""
+        files.mkdirs(spark, self.log)
+        return spark.read.schema(SCORE_WRITE_SCHEMA).parquet(self.log).select(*SCORE_WRITE_SCHEMA.names)
 
 
 class RedisStyleClient:
@@ -86,29 +127,12 @@ class RedisStyleClient:
             close()
 
 
-class FolderStoreClient:
-    """Appends each chunk as one JSON-lines file of writes to a folder on a
-    file system every executor sees."""
-
-    def __init__(self, folder: str):
-        self._folder = folder
-        os.makedirs(folder, exist_ok=True)
+class NoServer:
+    """A client for deployments without a key-value server: it takes every
+    write, and the store's log alone holds them."""
 
     def write_records(self, records: list[Record]) -> None:
-        now = time.time()
-        name = os.path.join(self._folder, f"chunk-{uuid.uuid4().hex}.json")
-        with open(name + ".tmp", "w", encoding="utf-8") as out:
-            for key, member, score, ttl in records:
-                out.write(json.dumps({"key": key, "member": member, "score": score, "ttl_seconds": ttl, "ts": now}))
-                out.write("\n")
-        os.replace(name + ".tmp", name)
+        return None
 
     def close(self) -> None:
         return None
-
-
-def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The writes a ``FolderStoreClient`` recorded, with their write time."""
-    return spark.read.schema("key string, member string, score double, ttl_seconds int, ts double").json(
-        f"{folder.rstrip('/')}/*.json"
-    ).select("key", "member", "score", "ttl_seconds", F.timestamp_seconds("ts").alias("written_at"))

@@ -44,6 +44,14 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create (or replace) the file ``path`` with ``content``."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(content))
+    out.close()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     """Entries directly under ``path``; empty when it does not exist."""
     fs, p = _fs(spark, path)

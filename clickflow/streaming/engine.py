@@ -6,11 +6,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import config
-from clickflow.sinks.export import StoreClient
+from clickflow.sinks.export import ScoreStore
 from clickflow.streaming.live_scores import PREFERENCE, RANKING, live_score_updates, start_live_scores
 from clickflow.streaming.refine import enriched_stream, refine_stream, start_refine
 
@@ -42,7 +42,7 @@ def start_live_engine(
     layout: EngineLayout,
     refine_trigger: Mapping[str, object] | None = None,
     scores_trigger: Mapping[str, object] | None = None,
-    store: Callable[[], StoreClient] | None = None,
+    store: ScoreStore | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three queries; each reads the source on its own."""
@@ -82,11 +82,23 @@ def start_live_engine(
     ]
 
 
-def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one of the engine's queries ends, then stop the others."""
+def _wait(queries: list[StreamingQuery], enough: Callable[[list[bool]], bool]) -> None:
     try:
-        spark.streams.awaitAnyTermination()
+        while not enough([q.awaitTermination(0.2) for q in queries]):
+            pass
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+def run_until_any_stops(queries: list[StreamingQuery]) -> None:
+    """Block until one of the engine's queries ends, then stop the others.
+    The error of a failed query is raised."""
+    _wait(queries, any)
+
+
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Block until every query has read its stream to the end. If one fails,
+    the others are stopped and its error is raised."""
+    _wait(queries, all)

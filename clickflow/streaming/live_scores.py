@@ -14,7 +14,7 @@ from clickflow.operators.dedup import deduplicate
 from clickflow.operators.gating import closed_days, closed_days_fill_gaps, closing_bounds, high_water_mark
 from clickflow.operators.serving import serving_records
 from clickflow.sinks.changelog import write_changelog
-from clickflow.sinks.export import StoreClient, export_scores
+from clickflow.sinks.export import ScoreStore
 from clickflow.session import shuffle_partitions
 from clickflow.sinks.markers import read_bounds, write_bounds, write_day_markers
 
@@ -79,7 +79,7 @@ def close_days(batch: DataFrame, markers_root: str, fill_gaps: bool = False) ->
 def fan_out(
     kind: str,
     changelog_path: str,
-    store: Callable[[], StoreClient] | None = None,
+    store: ScoreStore | None = None,
     markers_root: str | None = None,
     fill_gaps: bool = False,
 ) -> Callable[[DataFrame, int], None]:
@@ -96,7 +96,7 @@ def fan_out(
                     records = serving_records(user_scores=batch.where(F.col("user_id").isNotNull()))
                 else:
                     records = serving_records(product_scores=batch.where(F.col("product_id").isNotNull()))
-                export_scores(records, store)
+                store.write(records, kind, batch_id)
             write_changelog(batch, changelog_path, batch_id)
             if markers_root is not None:
                 close_days(batch, markers_root, fill_gaps)
@@ -112,7 +112,7 @@ def start_live_scores(
     changelog_path: str,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
-    store: Callable[[], StoreClient] | None = None,
+    store: ScoreStore | None = None,
     markers_root: str | None = None,
     query_name: str | None = None,
     fill_gaps: bool = False,

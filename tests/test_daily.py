@@ -6,7 +6,9 @@ import os
 from clickflow.operators import history
 from clickflow.plans.daily import run_daily_batch, run_scheduled_backfill
 from clickflow.plans.events import refined_events
+from clickflow.sinks.export import ScoreStore
 from clickflow.sinks.refined import partition_dir, write_refined
+from clickflow.sources.refined import read_refined
 from tests.helpers import multiset
 
 RUN = dt.date(2019, 11, 29)
@@ -21,20 +23,20 @@ def parquet_files(folder):
 
 
 def test_daily_job_waits_for_its_marker(spark, data_dir, scratch):
-    table, store = f"{scratch}/refined", f"{scratch}/store"
+    table, store = f"{scratch}/refined", ScoreStore(f"{scratch}/store")
     write_refined(refined_events(spark, os.path.join(data_dir, "sf0.001")), table)
     got = run_daily_batch(spark, table, markers(spark, "status/streaming_done_2019-11-28.done"), RUN, store)
     assert got.count() == 0
-    assert not os.path.exists(store)
+    assert store.read(spark).count() == 0
 
 
 def test_daily_job_publishes_logs_and_compacts(spark, data_dir, scratch):
     refined = refined_events(spark, os.path.join(data_dir, "sf0.001"))
-    table, store = f"{scratch}/refined", f"{scratch}/store"
+    table, store = f"{scratch}/refined", ScoreStore(f"{scratch}/store")
     refined.repartition(4).write.partitionBy("year", "month", "day").parquet(table)
     got = run_daily_batch(spark, table, markers(spark, "status/streaming_done_2019-11-29.done"), RUN, store)
     assert multiset(got.collect()) == multiset(history.decayed_preferences(refined, RUN).collect())
-    written = spark.read.parquet(store)
+    written = store.read(spark)
     assert {r.batch_id for r in written.select("batch_id").distinct().collect()} == {20191129}
     kinds = {(r.key.split(":")[-1], r.ttl_seconds) for r in written.select("key", "ttl_seconds").distinct().collect()}
     assert kinds == {("history", 172800), ("yesterday", 172800)}
@@ -42,11 +44,34 @@ def test_daily_job_publishes_logs_and_compacts(spark, data_dir, scratch):
 
 
 def test_catch_up_covers_ready_dates_only(spark, data_dir, scratch):
-    refined = refined_events(spark, os.path.join(data_dir, "sf0.001"))
+    table, store = f"{scratch}/refined", ScoreStore(f"{scratch}/store")
+    write_refined(refined_events(spark, os.path.join(data_dir, "sf0.001")), table)
+    refined = read_refined(spark, table)
     runs = spark.createDataFrame(
-        [(1, "2019-11-28", 1), (2, "2019-11-28", 2), (3, "2019-11-29", 1)], "run_id bigint, ds string, try_number int"
+        [(1, "2019-11-28", 1), (2, "2019-11-28", 2), (3, "2019-11-29", 1), (4, "2019-11-26", 1)],
+        "run_id bigint, ds string, try_number int",
+    )
+    ready = [dt.date(2019, 11, 26), dt.date(2019, 11, 28)]
+    keys = [f"status/streaming_done_{d}.done" for d in ready]
+    got = run_scheduled_backfill(refined, runs, markers(spark, *keys), store).collect()
+    want = [(d, *r) for d in ready for r in history.decayed_preferences(refined, d).collect()]
+    assert want and multiset(got) == multiset(want)
+
+    writes = store.read(spark)
+    times = {r.batch_id: r.written_at for r in writes.select("batch_id", "written_at").distinct().collect()}
+    assert sorted(times) == [20191126, 20191128] and times[20191126] < times[20191128]
+    rankings = writes.where("batch_id = 20191128 AND key LIKE 'cat:rank:%:yesterday'")
+    products = history.daily_product_scores(refined, ready[1]).where("category_code IS NOT NULL AND product_id IS NOT NULL")
+    assert multiset(rankings.selectExpr("member", "CAST(score AS BIGINT)").collect()) == multiset(
+        products.select("product_id", "daily_score").collect()
     )
-    got = run_scheduled_backfill(refined, runs, markers(spark, "status/streaming_done_2019-11-28.done"), f"{scratch}/h")
-    want = history.decayed_preferences(refined, dt.date(2019, 11, 28))
-    assert {r.run_date for r in got.collect()} <= {dt.date(2019, 11, 28)}
-    assert multiset(r[1:] for r in got.collect()) == multiset(want.collect())
+
+
+def test_catch_up_reads_only_the_days_it_needs(spark, data_dir, scratch, capsys):
+    table = f"{scratch}/refined"
+    write_refined(refined_events(spark, os.path.join(data_dir, "sf0.001")), table)
+    history.backfill_history(
+        history.trailing_days(read_refined(spark, table), RUN, days=5), RUN - dt.timedelta(days=2), RUN
+    ).explain("formatted")
+    filters = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
+    assert "2019-11-24" in filters and "2019-11-28" in filters

@@ -2,8 +2,9 @@
 
 import json
 import os
+import uuid
 
-from clickflow.sinks.export import FolderStoreClient, RedisStyleClient, export_scores
+from clickflow.sinks.export import RedisStyleClient, ScoreStore
 
 
 class RecordingPipeline:
@@ -57,15 +58,41 @@ def test_redis_style_client_uses_hashes_and_sorted_sets():
 
 
 def test_export_in_chunks(spark, scratch):
-    rows = [(f"pref:user:{i % 7}:today", f"c{i}", float(i), 86400) for i in range(103)]
+    rows = [(f"pref:user:{i % 7}:today", f"c{i}", i / 2, 86400) for i in range(103)]
     records = spark.createDataFrame(rows, "key string, member string, score double, ttl_seconds int").repartition(3)
-    folder = os.path.join(scratch, "store")
-    export_scores(records, lambda: FolderStoreClient(folder), chunk_size=10)
-    written, sizes = [], []
-    for name in os.listdir(folder):
-        with open(os.path.join(folder, name), encoding="utf-8") as f:
-            lines = [json.loads(line) for line in f]
-        sizes.append(len(lines))
-        written += [(d["key"], d["member"], d["score"], d["ttl_seconds"]) for d in lines]
-    assert sorted(written) == sorted(rows)
-    assert max(sizes) <= 10
+    folder = os.path.join(scratch, "server")
+    os.makedirs(folder)
+
+    class Server:
+        """Keeps each call in a file of its own."""
+
+        def write_records(self, records):
+            with open(os.path.join(folder, f"{uuid.uuid4().hex}.json"), "w") as out:
+                json.dump(records, out)
+
+        def close(self):
+            pass
+
+    store = ScoreStore(f"{scratch}/log", Server, chunk_size=10)
+    store.write(records, "test", 1)
+    calls = [json.load(open(os.path.join(folder, name))) for name in os.listdir(folder)]
+    assert sorted(tuple(r) for call in calls for r in call) == sorted(rows)
+    assert max(map(len, calls)) <= 10
+    logged = store.read(spark).collect()
+    assert sorted((r.key, r.member, float(r.score), r.ttl_seconds) for r in logged) == sorted(rows)
+    assert {r.score for r in logged if r.member in ("c2", "c3")} == {"1", "1.5"}
+
+
+def test_repeated_batch_replaces_its_own_writes(spark, scratch):
+    store = ScoreStore(f"{scratch}/log")
+    assert store.read(spark).count() == 0
+
+    def write(job, batch, score):
+        rows = [("pref:user:u:today", "a", score, 86400)]
+        store.write(spark.createDataFrame(rows, "key string, member string, score double, ttl_seconds int"), job, batch)
+
+    write("one", 1, 1.0)
+    write("one", 2, 2.0)
+    write("two", 1, 3.0)
+    write("one", 1, 4.0)
+    assert sorted((r.batch_id, r.score) for r in store.read(spark).collect()) == [(1, "3"), (1, "4"), (2, "2")]

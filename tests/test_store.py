@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickflow.operators import serving
+from clickflow.sinks.changelog import write_changelog
 
 T0 = dt.datetime(2019, 10, 1)
 SCHEMA = "write_id bigint, key string, member string, score string, ttl_seconds int, written_at timestamp, batch_id bigint"
@@ -175,3 +176,12 @@ def test_state_matches_simulation_on_generated_writes(spark, writes, hours):
     ]
     as_of = T0 + dt.timedelta(hours=hours)
     assert state_rows(spark, rows, as_of) == simulate(rows, as_of)
+
+
+def test_changelog_replay_leaves_other_batches(spark, scratch):
+    rows = [("a", 1, 5), ("b", 1, 6), ("a", 2, 7)]
+    schema = "key string, batch_id bigint, score int"
+    write_changelog(spark.createDataFrame(rows, schema), f"{scratch}/log")
+    write_changelog(spark.createDataFrame([("a", 1, 9)], schema), f"{scratch}/log")
+    got = spark.read.parquet(f"{scratch}/log").select("key", "batch_id", "score").collect()
+    assert sorted(map(tuple, got)) == [("a", 1, 9), ("a", 2, 7)]

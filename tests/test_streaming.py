@@ -7,13 +7,17 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clickflow.operators import serving
 from clickflow.plans import live
 from clickflow.schema import REFINED_SCHEMA
 from clickflow.sinks.changelog import fold_changelog
+from clickflow.sinks.export import ScoreStore
 from clickflow.sinks.refined import append_batch
 from clickflow.sources.refined import read_refined
+from clickflow.streaming.engine import run_until_any_stops
 from clickflow.streaming.live_scores import PREFERENCE, live_score_updates, start_live_scores
 from clickflow.streaming.refine import refine_stream, start_refine
 from tests.helpers import multiset
@@ -166,31 +170,35 @@ def test_fill_gaps_closes_every_date_across_batches(spark, scratch):
     assert keys == [f"status/streaming_done_2019-10-0{d}.done" for d in (1, 2, 3, 4)]
 
 
-def test_fan_out_pushes_changed_totals_to_the_store(spark, scratch):
-    import json as jsonlib
-
-    from clickflow.sinks.export import FolderStoreClient
-
+def test_live_totals_answer_from_the_store(spark, scratch):
     folder = f"{scratch}/in"
     for i, rows in enumerate(BATCHES):
         write_batch(folder, i, rows)
-    store = f"{scratch}/store"
+    store = ScoreStore(f"{scratch}/store")
     updates = live_score_updates(source(spark, folder), PREFERENCE)
-    query = start_live_scores(
-        updates, PREFERENCE, f"{scratch}/log", f"{scratch}/ck", {"availableNow": True}, store=lambda: FolderStoreClient(store)
-    )
+    query = start_live_scores(updates, PREFERENCE, f"{scratch}/log", f"{scratch}/ck", {"availableNow": True}, store=store)
     query.awaitTermination()
-    latest = {}
-    for name in sorted(os.listdir(store)):
-        with open(os.path.join(store, name), encoding="utf-8") as f:
-            for line in f:
-                rec = jsonlib.loads(line)
-                assert rec["ttl_seconds"] == 86400
-                previous = latest.get((rec["key"], rec["member"]))
-                if previous is None or rec["ts"] >= previous[1]:
-                    latest[(rec["key"], rec["member"])] = (rec["score"], rec["ts"])
-    pushed = {key.split(":")[2]: score for (key, _), (score, _) in latest.items()}
-    assert pushed == {k: float(v) for k, v in EXPECTED_TOTALS.items()}
+    assert {r.ttl_seconds for r in store.read(spark).collect()} == {86400}
+    state = serving.store_state(store.read(spark), dt.datetime.now(dt.timezone.utc))
+    answers = serving.serving_user_preference(state).collect()
+    assert {r.user_id: r.score for r in answers} == EXPECTED_TOTALS
+
+
+def test_one_failed_query_stops_the_others(spark, scratch):
+    folder = f"{scratch}/in"
+    write_batch(folder, 0, BATCHES[0])
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    def start(name, step):
+        writer = source(spark, folder).writeStream.foreachBatch(step).option("checkpointLocation", f"{scratch}/{name}")
+        return writer.trigger(processingTime="1 second").start()
+
+    healthy = start("healthy", lambda batch, batch_id: None)
+    with pytest.raises(StreamingQueryException):
+        run_until_any_stops([healthy, start("failing", fail)])
+    assert not healthy.isActive
 
 
 def test_topic_table_may_be_a_folder_of_files(spark, data_dir, scratch):
