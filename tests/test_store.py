@@ -179,9 +179,7 @@ def test_state_matches_simulation_on_generated_writes(spark, writes, hours):
 
 
 def test_changelog_replay_leaves_other_batches(spark, scratch):
-    rows = [("a", 1, 5), ("b", 1, 6), ("a", 2, 7)]
-    schema = "key string, batch_id bigint, score int"
-    write_changelog(spark.createDataFrame(rows, schema), f"{scratch}/log")
-    write_changelog(spark.createDataFrame([("a", 1, 9)], schema), f"{scratch}/log")
+    for batch_id, rows in [(1, [("a", 5), ("b", 6)]), (2, [("a", 7)]), (1, [("a", 9)])]:
+        write_changelog(spark.createDataFrame(rows, "key string, score int"), f"{scratch}/log", batch_id)
     got = spark.read.parquet(f"{scratch}/log").select("key", "batch_id", "score").collect()
     assert sorted(map(tuple, got)) == [("a", 1, 9), ("a", 2, 7)]
