@@ -36,7 +36,8 @@ NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 _codes = np.arange(256)
 _DIGIT = (_codes >= 48) & (_codes < 58)
 _UPPER = (_codes >= 65) & (_codes < 91)
-_WORD = _DIGIT | _UPPER | ((_codes >= 97) & (_codes < 123)) | (_codes >= 128)
+_LOWER = (_codes >= 97) & (_codes < 123)
+_WORD = _DIGIT | _UPPER | _LOWER | (_codes >= 128)
 _POINT = np.isin(_codes, list(b".,"))
 _STOP = np.isin(_codes, list(b".!?:\n"))
 _PLACES = np.random.Generator(np.random.PCG64(3)).integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
@@ -47,21 +48,32 @@ def _unit_hashes() -> np.ndarray:
     return RangeHasher(data, LOWER_VALUES)(offsets[:-1], offsets[1:])
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of a block its hash and its kind (0, NUMBER, UNIT or NAME); and each text's first word."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, a number with its points being one; and each text's first word."""
     digit = _DIGIT[data]
     held = _WORD[data]
     held[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
-    starts, ends, firsts = run_ranges(held, offsets)
-    words = RangeHasher(data, LOWER_VALUES)(starts, ends)
+    return run_ranges(held, offsets)
+
+
+def templates(data: np.ndarray, offsets: np.ndarray, small: np.ndarray, small_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word of a block its hash and its kind (0, NUMBER, UNIT or NAME); and each text's first word.
+
+    ``small`` holds the same texts in lower case, which keeps their words but
+    not always their bytes. A name has a capital first and small letters after
+    it, so words written in capitals throughout are plain words.
+    """
+    starts, ends, firsts = _words(data, offsets)
+    words = RangeHasher(small, LOWER_VALUES)(*_words(small, small_offsets)[:2])
     kinds = np.zeros(len(words), np.uint64)
     if len(words):
         stops = np.concatenate([[0], np.cumsum(_STOP[data])])
         opens = np.ones(len(words), bool)  # the first word of a text or sentence is no name for its capital
         opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
         opens[firsts[:-1][firsts[:-1] < len(words)]] = True
-        kinds[_UPPER[data[starts]] & ~opens] = NAME
-        numbers = np.concatenate([[0], np.cumsum(digit)])
+        letters = np.concatenate([[0], np.cumsum(_LOWER[data])])
+        kinds[_UPPER[data[starts]] & (letters[ends] > letters[starts]) & ~opens] = NAME
+        numbers = np.concatenate([[0], np.cumsum(_DIGIT[data])])
         has_digit = numbers[ends] > numbers[starts]
         kinds[has_digit] = NUMBER
         after = np.concatenate([[False], has_digit[:-1]])
@@ -79,9 +91,10 @@ def template_windows(df: DataFrame, key: str, passing: np.ndarray | None = None)
     def windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
+            small, small_offsets = text_buffer(batch.column(2))
             for i, j in blocks(offsets):
-                at = offsets[i : j + 1]
-                words, kinds, firsts = templates(data[at[0] : at[-1]], at - at[0])
+                at, small_at = offsets[i : j + 1], small_offsets[i : j + 1]
+                words, kinds, firsts = templates(data[at[0] : at[-1]], at - at[0], small[small_at[0] : small_at[-1]], small_at - small_at[0])
                 n = max(len(words) - WINDOW + 1, 0)
                 shown, joined, plain = np.where(kinds > 0, kinds, words), np.zeros(n, np.uint64), np.zeros(n, np.int64)
                 for k in range(WINDOW):
@@ -106,7 +119,7 @@ def template_windows(df: DataFrame, key: str, passing: np.ndarray | None = None)
                     ["key", "place", "window", "slots", "n_windows"],
                 )
 
-    found = df.select(F.col(key).cast("bigint").alias("key"), "text").mapInArrow(windowed, "key bigint, place bigint, window bigint, slots array<bigint>, n_windows bigint")
+    found = df.select(F.col(key).cast("bigint").alias("key"), "text", F.lower("text")).mapInArrow(windowed, "key bigint, place bigint, window bigint, slots array<bigint>, n_windows bigint")
     return found.withColumnRenamed("key", key)
 
 

@@ -129,9 +129,10 @@ def test_questions_found_with_other_values(spark, docs, empty):
     asked = "A train leaves the old station with 40 passengers and 12 of them get off near the bridge while 40 wait"
     other = asked.replace("40", "75").replace("12", "9")
     broken = asked.replace("40 passengers", "31 passengers")
-    rows = spark.createDataFrame([(1, f"Intro. {asked}. End"), (2, other), (3, broken), (4, prose(9)), (5, None)], "doc_id bigint, text string")
-    items = spark.createDataFrame([(7, asked), (8, None)], "item_id bigint, text string")
-    assert sorted((r.doc_id, r.item_id) for r in contamination.contaminated(rows, items).collect()) == [(1, 7), (2, 7)]
+    accented = "L'été dernier à Noël trois élèves très âgés ont mangé près du théâtre où la forêt était fermée"
+    rows = spark.createDataFrame([(1, f"Intro. {asked}. End"), (2, other), (3, broken), (4, prose(9)), (5, None), (6, asked.upper()), (9, f"OUI!! {accented.upper()}")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, asked), (8, None), (9, accented)], "item_id bigint, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contamination.contaminated(rows, items).collect()) == [(1, 7), (2, 7), (6, 7), (9, 9)]
     assert contamination.contaminated(docs, items).count() == contamination.contaminated(empty, items).count() == 0
 
 
