@@ -160,19 +160,15 @@ def score_changelog(writes: DataFrame) -> DataFrame:
     return latest.select(kind.alias("kind"), "key", "member", "batch_id", "score", "written_at")
 
 
-def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") -> DataFrame:
-    """The store at ``as_of`` (a naive datetime is UTC): alive keys and the
-    members written since each key's latest restart, with their latest score
-    and write time.
-
-    A write renews its whole key until ``written_at + ttl_seconds``; a write
-    at or after the expiry left by the key's previous write finds the key
-    lapsed, so it restarts empty. Finding each write's predecessor is done
-    within (key, time bucket) groups, and the bucket boundaries through a
-    small per-bucket table, so a key with a huge share of all writes is
-    still split over many tasks."""
-    at = utc_instant(as_of)
-    w = writes.where(F.col("written_at") <= at).select(
+def _with_previous_expiry(writes: DataFrame, bucket: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The writes with their ``_expiry``; the same with ``_prev_expiry``, that
+    of the write before in the key's time bucket; and one row per key and
+    bucket with the expiry left by the bucket before.
+
+    As the predecessor of a write is found within (key, bucket) groups, a key
+    with a huge share of all writes is still split over many tasks. The rows
+    per key of the third table are bounded by the span's bucket count."""
+    w = writes.select(
         "key",
         "member",
         "score",
@@ -184,16 +180,37 @@ def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") ->
     in_bucket = Window.partitionBy("key", "_bucket").orderBy(*_WRITE_ORDER)
     flagged = w.withColumn("_prev_expiry", F.lag("_expiry").over(in_bucket))
     inner_restart = F.when(F.col("written_at") >= F.col("_prev_expiry"), F.struct(*_WRITE_ORDER))
-    # One row per (key, bucket): its first and last write and its latest
-    # restart inside the bucket. Same partitioning as the window, so no
-    # shuffle; the rows per key are bounded by the span's bucket count.
+    # Same partitioning as the window, so no shuffle.
     buckets = flagged.groupBy("key", "_bucket").agg(
         F.min(F.struct(*_WRITE_ORDER)).alias("_first"),
         F.max(F.struct(*_WRITE_ORDER, "_expiry")).alias("_last"),
         F.max(inner_restart).alias("_inner"),
     )
     by_bucket = Window.partitionBy("key").orderBy("_bucket")
-    edges = buckets.withColumn("_prev_expiry", F.lag(F.col("_last._expiry")).over(by_bucket))
+    return w, flagged, buckets.withColumn("_prev_expiry", F.lag(F.col("_last._expiry")).over(by_bucket))
+
+
+def key_lapses(writes: DataFrame, bucket: str = "hour") -> DataFrame:
+    """One row per write that came at or after the expiry left by its key's
+    previous write: the write, its key, that expiry and its own time."""
+    _, flagged, edges = _with_previous_expiry(writes, bucket)
+    firsts = edges.select(F.col("_first.write_id").alias("write_id"), "key", "_prev_expiry", F.col("_first.written_at").alias("written_at"))
+    found = flagged.select("write_id", "key", "_prev_expiry", "written_at").unionByName(firsts)
+    return found.where(F.col("written_at") >= F.col("_prev_expiry")).select(
+        "write_id", "key", F.col("_prev_expiry").alias("lapsed_at"), F.col("written_at").alias("restarted_at")
+    )
+
+
+def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") -> DataFrame:
+    """The store at ``as_of`` (a naive datetime is UTC): alive keys and the
+    members written since each key's latest restart, with their latest score
+    and write time.
+
+    A write renews its whole key until ``written_at + ttl_seconds``; a write
+    at or after the expiry left by the key's previous write finds the key
+    lapsed, so it restarts empty."""
+    at = utc_instant(as_of)
+    w, _, edges = _with_previous_expiry(writes.where(F.col("written_at") <= at), bucket)
     edge_restart = F.when(
         F.col("_prev_expiry").isNull() | (F.col("_first.written_at") >= F.col("_prev_expiry")), F.col("_first")
     )

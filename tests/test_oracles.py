@@ -6,12 +6,12 @@ import os
 import duckdb
 import pytest
 
-from clickflow.plans import daily, events, gates, lake, live, messages, store
+from clickflow.plans import daily, events, gates, lake, live, messages, reports, store
 from tests.helpers import multiset
 
 TABLES = ("shop_events", "event_messages", "score_writes", "day_markers", "batch_runs")
 
-MODULES = (events, messages, store, gates, lake, daily, live)
+MODULES = (events, messages, store, gates, lake, daily, live, reports)
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES
