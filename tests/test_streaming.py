@@ -124,6 +124,25 @@ def test_restart_from_checkpoint(spark, scratch):
     assert run_totals(spark, folder, f"{scratch}/log", f"{scratch}/ck-t") == EXPECTED_TOTALS
 
 
+def test_refine_goes_on_after_a_stop_between_write_and_commit(spark, scratch):
+    folder, table, checkpoint = f"{scratch}/in", f"{scratch}/refined", f"{scratch}/ck"
+    for i, rows in enumerate(BATCHES):
+        write_batch(folder, i, rows)
+
+    def write_then_fail(batch, batch_id):
+        append_batch(batch, table, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped before the commit")
+
+    writer = refine_stream(source(spark, folder)).writeStream.foreachBatch(write_then_fail)
+    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    refined = run_refine(spark, folder, table, checkpoint)
+    allowed = {(k, as_naive(t)) for k, t in EXPECTED_REFINED}
+    assert len(refined) == len(set(refined))
+    assert allowed - {("e", as_naive(at(0, 55)))} <= set(refined) <= allowed
+
+
 @pytest.mark.parametrize("split", [[1, 1, 1, 1], [2, 2], [4]])
 def test_totals_do_not_depend_on_the_split(spark, scratch, split):
     rows = [r for batch in BATCHES for r in batch]
