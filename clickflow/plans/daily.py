@@ -13,7 +13,7 @@ from clickflow.operators import gating, history, serving
 from clickflow.plans import events
 from clickflow.session import checkpoint_root, use_utc, work_dir
 from clickflow.sinks.export import ScoreStore
-from clickflow.sinks.refined import compact_day
+from clickflow.sinks.refined import compact_day, compact_days
 from clickflow.sources.refined import read_refined
 from clickflow.sources.tables import read_table
 
@@ -85,6 +85,26 @@ def run_daily_batch(
     return prefs
 
 
+def ready_dates(runs: DataFrame, markers: DataFrame) -> list[dt.date]:
+    """The requested run dates that have their marker, ascending; the others
+    are logged. One row per requested calendar date reaches the caller."""
+    gate = gating.ready_days(runs, markers).where(F.col("run_date").isNotNull()).collect()
+    waiting = sorted(r.run_date for r in gate if not r.ready)
+    if waiting:
+        log.info("run dates waiting for markers: %s", ", ".join(str(d) for d in waiting))
+    return sorted({r.run_date for r in gate if r.ready})
+
+
+def log_published(writes: DataFrame, dates: list[dt.date]) -> None:
+    """Log how many rows of both daily results the store has of each run date."""
+    runs = writes.where(F.col("batch_id").isin([int(d.strftime("%Y%m%d")) for d in dates]))
+    counts = runs.groupBy("batch_id").agg(
+        F.count_if(F.col("key").endswith(":history")).alias("preferences"), F.count_if(F.col("key").endswith(":yesterday")).alias("products")
+    )
+    for r in sorted(counts.collect()):
+        log.info("catch-up %s: %s preference rows, %s product rows", r.batch_id, r.preferences, r.products)
+
+
 def run_scheduled_backfill(
     refined: DataFrame, runs: DataFrame, markers: DataFrame, store: ScoreStore | None = None
 ) -> DataFrame:
@@ -98,12 +118,7 @@ def run_scheduled_backfill(
     yesterday's rankings are published as the daily job does. The result is
     checkpointed, so the store write and the caller share one computation."""
     checkpoint_root(refined.sparkSession)
-    # One row per requested calendar date: bounded by the span's day count.
-    gate = gating.ready_days(runs, markers).where(F.col("run_date").isNotNull()).collect()
-    waiting = sorted(r.run_date for r in gate if not r.ready)
-    if waiting:
-        log.info("run dates waiting for markers: %s", ", ".join(str(d) for d in waiting))
-    ready = sorted({r.run_date for r in gate if r.ready})
+    ready = ready_dates(runs, markers)
     if not ready:
         return history.backfill_history(refined.limit(0), None, None)
     first, last = ready[0], ready[-1]
@@ -112,9 +127,22 @@ def run_scheduled_backfill(
     result = history.backfill_history(seen, first, last).where(requested).checkpoint()
     if store is not None:
         publish_daily(store, result, history.backfill_product_scores(seen, first, last).where(requested))
+        log_published(store.read(refined.sparkSession), ready)
     return result
 
 
+def run_catchup(spark: SparkSession, refined_path: str, runs: DataFrame, markers: DataFrame, store: ScoreStore) -> DataFrame:
+    """Catch-up on a stored refined table: publish both daily results of every
+    ready date, compact those days, and return what the store then holds, with
+    the run date that wrote each score last."""
+    use_utc(spark)
+    run_scheduled_backfill(read_refined(spark, refined_path), runs, markers, store)
+    compact_days(spark, refined_path, ready_dates(runs, markers))
+    held = serving.upsert_history_scores(store.read(spark))
+    run_date = F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")
+    return held.select("key", "member", F.col("score").cast("double").alias("score"), run_date.alias("run_date"))
+
+
 def scheduled_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Catch-up over the requested runs of ``batch_runs`` gated by
     ``day_markers``, on the refined rows of the archive."""

@@ -8,13 +8,18 @@ its result is read back from what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickflow.operators import gating
+from clickflow import config
+from clickflow.operators import gating, serving
 from clickflow.operators.audit import late_dropped_events
 from clickflow.operators.enrich import enrich
 from clickflow.operators.ingest import decode_messages
 from clickflow.plans import messages as message_plans
+from clickflow.plans.daily import run_daily_batch
 from clickflow.session import use_utc, work_dir
 from clickflow.sinks import files
 from clickflow.sinks.changelog import fold_changelog
@@ -193,11 +198,67 @@ def live_engine(spark: SparkSession, root: str) -> DataFrame:
     return ranking.select("category_code", "product_id", "pop_score", "event_time")
 
 
-
 # The engine's live ranking equals the product-score job's final state.
 LIVE_ENGINE_SQL = STREAM_PRODUCT_SCORES_SQL
 
 
+def topic_to_answers(spark: SparkSession, root: str) -> DataFrame:
+    """From topic records to the dashboard's answers, through one store.
+
+    The live engine reads the whole topic as one micro-batch, so no record is
+    late. The daily job then runs for the day that the engine closed, if any.
+    The answers are each user's best categories and each category's best
+    products, read from the store that these jobs wrote."""
+    folder = work_dir(spark, "topic-to-answers")
+    layout, score_store = EngineLayout.under(folder), ScoreStore(f"{folder}/store")
+    run_to_end(
+        start_live_engine(
+            topic_stream(spark, root, max_files_per_trigger=None),
+            layout,
+            AVAILABLE_NOW,
+            AVAILABLE_NOW,
+            store=score_store,
+            state_partitions=state_size(spark),
+        )
+    )
+    markers = list_markers(spark, layout.markers_root)
+    for marker in sorted(r.key for r in markers.collect()):  # one per closed day
+        day = marker.removeprefix(config.MARKER_PREFIX).removesuffix(config.MARKER_SUFFIX)
+        run_daily_batch(spark, layout.refined, markers, dt.date.fromisoformat(day), score_store)
+    state = serving.store_state(score_store.read(spark), dt.datetime.now(dt.timezone.utc))
+    preferences = serving.serving_user_preference(state)
+    rankings = serving.serving_top_products(state)
+    return preferences.select(
+        F.lit("preference").alias("answer"), F.col("user_id").alias("owner"), "rank", F.col("category_code").alias("item"), "score"
+    ).unionByName(
+        rankings.select(F.lit("ranking").alias("answer"), F.col("category_code").alias("owner"), "rank", F.col("product_id").alias("item"), "score")
+    )
+
+
+# Where copies of an event differ in category, the jobs may keep another one than this statement.
+TOPIC_TO_ANSWERS_SQL = f"""{message_plans.DECODED_ENRICHED},
+refined AS (
+  SELECT * FROM enriched QUALIFY row_number() OVER (
+    PARTITION BY user_id, event_time, product_id, event_type ORDER BY category_code, category_id, user_session) = 1
+),
+history AS (
+  SELECT user_id, category_code, CAST(trunc(sum(event_weight * a.tenths) / 10.0) AS BIGINT) AS score
+  FROM refined r, ({message_plans.CLOSED_DAYS_SQL}) c, (VALUES (1, 10), (2, 7), (3, 4)) a(age, tenths)
+  WHERE c.closed_date - CAST(r.event_time AS DATE) = a.age GROUP BY 1, 2
+),
+live AS (SELECT user_id, category_code, product_id, sum(event_weight) AS score FROM enriched GROUP BY 1, 2, 3),
+scores AS (
+  SELECT 'preference' AS answer, user_id AS owner, category_code AS item, sum(score) AS score
+  FROM (SELECT user_id, category_code, score FROM live UNION ALL SELECT * FROM history) WHERE user_id IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'ranking', category_code, product_id, sum(score) FROM live WHERE product_id IS NOT NULL GROUP BY 2, 3
+),
+preferences AS (SELECT *, row_number() OVER (PARTITION BY owner ORDER BY score DESC, item) AS rank FROM scores WHERE answer = 'preference'),
+rankings AS (SELECT *, row_number() OVER (PARTITION BY owner ORDER BY score DESC, item DESC) AS rank FROM scores WHERE answer = 'ranking')
+SELECT answer, owner, CAST(rank AS INTEGER) AS rank, item, CAST(score AS BIGINT) AS score FROM preferences WHERE rank <= 3
+UNION ALL SELECT answer, owner, CAST(rank AS INTEGER), item, CAST(score AS BIGINT) FROM rankings WHERE rank <= 5"""
+
+
 def decode_text_topic(spark: SparkSession, topic_folder: str, folder: str, max_files_per_trigger: int = 2) -> DataFrame:
     """Read a text-file topic (one message per line) as a stream to its end,
     a bounded number of files per trigger, decode each line with the fixed

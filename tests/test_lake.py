@@ -7,7 +7,7 @@ import pytest
 
 from clickflow.plans.events import refined_events
 from clickflow.sinks import files
-from clickflow.sinks.refined import append_batch, compact_day, partition_dir, write_refined
+from clickflow.sinks.refined import append_batch, compact_day, compact_days, partition_dir, write_refined
 from clickflow.sources.refined import read_refined
 from tests.helpers import multiset
 
@@ -54,6 +54,16 @@ def test_compaction_keeps_rows_and_other_days(spark, refined, scratch):
     assert not compact_day(spark, table, dt.date(2030, 1, 1))
 
 
+def test_several_days_are_compacted_once(spark, refined, scratch):
+    table, days = f"{scratch}/refined", [dt.date(2019, 11, 28), dt.date(2019, 11, 29), dt.date(2030, 1, 1)]
+    refined.repartition(4).write.partitionBy("year", "month", "day").parquet(table)
+    before = multiset(read_refined(spark, table).collect())
+    assert compact_days(spark, table, days) == days[:2]
+    assert [len(files_under(partition_dir(table, day))) for day in days] == [1, 1, 0]
+    assert multiset(read_refined(spark, table).collect()) == before
+    assert compact_days(spark, table, days) == []
+
+
 def test_compaction_keeps_rows_appended_meanwhile_and_replays_add_none(spark, refined, scratch, monkeypatch):
     table, day = f"{scratch}/refined", dt.date(2019, 11, 29)
     batch = refined.where("month = 11 and day = 29")
