@@ -1,13 +1,15 @@
 """Personal data, and the terms around it that give it away.
 
 Patterns find e-mail addresses, network addresses, payment cards and phone
-numbers. Names, places or job titles near such an entity can reveal it once it
-is blanked. How strongly a term does so is read from the corpus: the pointwise
-mutual information of term and entity, as a share of the entity's own
-information. A term at or above the threshold is generalised with the entity.
-
-Everything is built-in SQL functions. Texts are read twice: once for the
-patterns and once for the frequency of terms.
+numbers. Names, places or job titles in the same document can reveal such an
+entity once it is blanked. How strongly a term does so is read from the corpus:
+the pointwise mutual information of term and entity, as a share of the entity's
+own information. A term at or above the threshold is generalised with the
+entity, wherever it stands in the entity's documents. For an entity that occurs
+once, this share is the term's own information: rare words give it away.
+
+Everything is built-in SQL functions. Texts are read three times: for the
+patterns, for the frequency of terms, and for the documents with entities.
 """
 
 from __future__ import annotations
@@ -28,14 +30,16 @@ PATTERNS = {
 #: What a text must contain for a pattern to be worth searching.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
+#: Stands in every text with an entity, and in few others.
+LIKELY = r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){12}"
 BYTE_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Characters read on each side of an entity.
-CONTEXT = 48
+#: A term, and what stands between terms. Marks belong to the letter before them.
+TERM, BETWEEN = r"[\p{L}\p{M}]+", r"[^\p{L}\p{M}]+"
 #: Share of an entity's information at which a term discloses it.
 THRESHOLD = 0.7
-#: Different contexts in which a term must stand beside an entity.
-SUPPORT = 3
+#: Normal quantile of the certainty (90%) with which a term must be rare.
+CERTAINTY = 1.2816
 
 
 def luhn_valid(digits: Column) -> Column:
@@ -64,7 +68,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
     """One row per entity, and one without a kind per document.
 
     Columns: ``doc_id``, ``kind``, ``start`` and ``end`` (characters, end
-    exclusive), ``entity`` (its text) and ``before`` and ``after`` it.
+    exclusive) and ``entity`` (its text).
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -78,55 +82,71 @@ def find_entities(docs: DataFrame) -> DataFrame:
                 i.alias("place"),
                 F.length(x["gap"]).alias("gap"),
                 x["match"].alias("match"),
-                F.right(x["gap"], F.lit(CONTEXT)).alias("before"),
-                F.left(x["gap"], F.lit(CONTEXT)).alias("head"),
             ),
         )
         likely = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike("[0-9]")
         return F.when(likely, pairs).otherwise(F.array())
 
     found = [matches(kind) for kind in PATTERNS]
-    none = F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(0).alias("place"), F.lit(0).alias("gap"), *[F.lit("").alias(c) for c in ("match", "before", "head")]))
+    none = F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(0).alias("place"), F.lit(0).alias("gap"), F.lit("").alias("match")))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("_text"), F.explode(F.concat(none, *found)).alias("x")).select("doc_id", "_text", "x.*")
     rows = rows.where(F.col("match").isNotNull() | (F.col("place") > 0)).dropDuplicates(["doc_id", "_text", "kind", "place"])
     in_text = Window.partitionBy("doc_id", "_text", "kind").orderBy("place")
     earlier = F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     start = (F.coalesce(earlier, F.lit(0)) + F.col("gap")).cast("bigint")
-    placed = rows.select("doc_id", "_text", "kind", start.alias("start"), (start + F.length("match")).alias("end"), F.col("match").alias("entity"), "before", F.lead("head").over(in_text).alias("after"))
+    placed = rows.select("doc_id", "_text", "kind", start.alias("start"), (start + F.length("match")).alias("end"), F.col("match").alias("entity"))
     return placed.where(F.col("kind").isNull() | (F.col("entity").isNotNull() & _is_personal(F.col("kind"), F.col("entity"))))
 
 
-def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
-    """Spans of the terms beside entities that reveal them.
+def _at_most(count: Column) -> Column:
+    """Upper bound of the number expected where ``count`` were seen (Poisson, by Wilson and Hilferty).
+
+    A word in one of a few dozen documents may well be a common one.
+    """
+    n = count + 1
+    return n * F.pow(1 - 1 / (9 * n) + CERTAINTY / (3 * F.sqrt(n)), F.lit(3))
+
+
+def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Spans of the terms that reveal an entity of their document.
 
-    For an entity in n(e) of N documents and a term in n(t), with both side by
-    side in n(e, t) different contexts, the term discloses
-    log(N n(e, t) / (n(e) n(t))) / log(N / n(e)) of the entity.
+    For an entity in n(e) of N documents and a term in n(t), with both in
+    n(e, t), the term discloses log(N n(e, t) / (n(e) n(t))) / log(N / n(e)) of
+    the entity. n(t) is taken at its upper bound. Terms inside entities are left out.
     """
-    pieces = []
-    for side in ("before", "after"):
-        runs = F.regexp_extract_all(side, F.lit(r"\p{L}+|[^\p{L}]+"), F.lit(0))
-        own = entities.where(F.col(side) != "").select("doc_id", "_text", "kind", "start", "end", "entity", side, F.posexplode(runs).alias("place", "piece"))
-        in_side = Window.partitionBy("doc_id", "_text", "kind", "start").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-        origin = F.col("start") - F.length(side) if side == "before" else F.col("end")
-        at = (origin + F.coalesce(F.sum(F.length("piece")).over(in_side), F.lit(0))).cast("bigint")
-        pieces.append(own.select("doc_id", "_text", "entity", F.xxhash64(side).alias("context"), F.lower("piece").alias("term"), at.alias("at"), F.length("piece").alias("size")))
-    near = pieces[0].unionByName(pieces[1]).where(F.col("term").rlike(r"^\p{L}{3,}$"))
-
-    together = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("both")).where(F.col("both") >= support)
-    of_entity = entities.where("kind is not null").groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
-    of_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    text = F.coalesce("text", F.lit(""))
+    own = ["doc_id", "_text"]
+    named = entities.where("kind is not null").select(*own, "entity").distinct()
+    # Entities of the same documents have the same terms, so a long list of addresses counts as one.
+    sets = named.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64(*own)).alias("set"))
+    holders = named.join(sets, "entity").groupBy(*own).agg(F.collect_set(F.struct("set", "n_entity")).alias("sets"))
+    held = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("_text"), text.alias("text")).where(text.rlike(LIKELY)).join(holders, own).dropDuplicates(own).checkpoint()
+
+    words = F.array_distinct(F.split(F.lower(text), BETWEEN))
+    of_term = docs.select(F.explode(words).alias("term")).where("term != ''").groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.agg(F.count("*").alias("n"))  # one row
-    scored = together.join(of_entity, "entity").join(of_term, "term").join(F.broadcast(total))
-    both = F.least("both", "n_entity", "n_term")
-    share = F.log(F.col("n") * both / (F.col("n_entity") * F.col("n_term"))) / F.log(F.col("n") / F.col("n_entity"))
-    telling = scored.where((F.col("n") > F.col("n_entity")) & (share >= threshold)).select("entity", "term")
-    spans = near.join(telling, ["entity", "term"]).select("doc_id", "_text", F.lit("term").alias("kind"), F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
-    return spans.distinct()
+    pairs = held.select(*own, "sets", F.explode(words).alias("term")).select(*own, "term", F.inline("sets"))
+    scored = pairs.join(of_term, "term").join(F.broadcast(total)).where(F.col("n") > F.col("n_entity"))
+
+    def share(both: Column) -> Column:
+        return F.log(F.col("n") * both / (F.col("n_entity") * _at_most(F.col("n_term")))) / F.log(F.col("n") / F.col("n_entity"))
+
+    # Both stand together in no more documents than either, which rules out most words before they are counted.
+    likely = scored.where(share(F.least("n_entity", "n_term")) >= threshold)
+    together = F.count("*").over(Window.partitionBy("set", "n_entity", "term"))
+    telling = likely.withColumn("both", together).where(share(F.col("both")) >= threshold).groupBy(*own).agg(F.collect_set("term").alias("terms"))
+
+    pieces = F.regexp_extract_all("text", F.lit(f"{TERM}|{BETWEEN}"), F.lit(0))
+    judged = F.transform(pieces, lambda x: F.struct(F.length(x).alias("size"), F.array_contains("terms", F.lower(x)).alias("tells")))
+    placed = held.join(telling, own).repartition(*own).select(*own, F.posexplode(judged).alias("place", "x")).select(*own, "place", "x.*")
+    ends = F.sum("size").over(Window.partitionBy(*own).orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    spans = placed.withColumn("end", ends).where("tells").select(*own, F.lit("term").alias("kind"), (F.col("end") - F.col("size")).alias("start"), "end")
+    both_kinds = spans.unionByName(entities.where("kind is not null").select(*spans.columns))
+    covered = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(Window.partitionBy(*own).orderBy("start"))
+    return both_kinds.withColumn("covered", covered).where((F.col("kind") == "term") & (F.coalesce("covered", F.lit(0)) < F.col("end"))).drop("covered")
 
 
-def personal_spans(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
+def personal_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``spans``, an array of (kind, start, end) by kind, then start.
 
     A null or empty text has no spans. Rows equal in id and text count once;
@@ -135,7 +155,7 @@ def personal_spans(docs: DataFrame, threshold: float = THRESHOLD, support: int =
     docs = docs.select("doc_id", "text")
     checkpoint_root(docs.sparkSession)
     entities = find_entities(docs).checkpoint()
-    spans = entities.select("doc_id", "_text", "kind", "start", "end").unionByName(disclosing_terms(docs, entities, threshold, support))
+    spans = entities.select("doc_id", "_text", "kind", "start", "end").unionByName(disclosing_terms(docs, entities, threshold))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.when(F.col("kind").isNotNull(), F.struct(order.alias("order"), "start", "end", "kind"))
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))

@@ -166,3 +166,16 @@ def test_personal_data_and_the_terms_that_disclose_it(spark, empty):
     shown = docs.join(disclosure.personal_spans(docs), "doc_id").select(disclosure.sanitize(F.col("text"), F.col("spans"))).where("doc_id = 92").first()[0]
     assert shown == "call [phone] or 10.0.0.256, [ip]"
     assert disclosure.personal_spans(empty).count() == 0
+
+
+def test_terms_disclose_an_entity_seen_once(spark):
+    # Invented people. Each name and address occurs in one document, the name also far from the address.
+    first = f"Quillfeather {prose(1, 40)} ann@mail.example {prose(2, 40)} QUILLFEATHER"
+    second = f"{prose(3, 9)} +1 (555) 010-9999 {prose(4, 9)} bo tanglewood"
+    rows = [(0, first), (1, second), (2, f"Marrowby {prose(5)}")] + [(i, prose(i)) for i in range(10, 210)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts, found = dict(rows), {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in disclosure.personal_spans(docs).collect()}
+    assert {k: [texts[k][a:b] for _, a, b in v] for k, v in found.items() if v} == {
+        0: ["ann@mail.example", "Quillfeather", "QUILLFEATHER"],
+        1: ["+1 (555) 010-9999", "bo", "tanglewood"],
+    }
