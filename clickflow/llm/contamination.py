@@ -3,7 +3,8 @@
 Texts become templates: numbers, units and names give way to typed placeholders.
 Windows of template words are matched by a hash join. A match is believed where
 the values behind the placeholders correspond: one value of the question always
-stands for one value of the document.
+stands for one value of the document. Word for word,
+a long run is enough, or the whole of a short question.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ WINDOW = 8
 LEAST_WORDS = 4
 #: Share of a question's windows that a document must hold.
 COVERAGE = 0.5
+#: Words in a row that count as found whatever their share of the question; a shorter question must stand there whole.
+VERBATIM = 16
+#: Forms of a window: with placeholders; EXACT + n is n words as they are.
+RENAMED, EXACT = 0, 1
 #: Bits of the filter that keeps unrelated windows out of the join.
 FILTER_BITS = 1 << 20
 
@@ -40,7 +45,7 @@ _LOWER = (_codes >= 97) & (_codes < 123)
 _WORD = _DIGIT | _UPPER | _LOWER | (_codes >= 128)
 _POINT = np.isin(_codes, list(b".,"))
 _STOP = np.isin(_codes, list(b".!?:\n"))
-_PLACES = np.random.Generator(np.random.PCG64(3)).integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
+_PLACES = np.random.Generator(np.random.PCG64(3)).integers(1, 1 << 63, VERBATIM, dtype=np.uint64) | np.uint64(1)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -81,11 +86,17 @@ def templates(data: np.ndarray, offsets: np.ndarray, small: np.ndarray, small_of
     return words, kinds, firsts
 
 
-def template_windows(df: DataFrame, key: str, passing: np.ndarray | None = None) -> DataFrame:
-    """Windows of the texts: ``key``, ``place``, ``window`` (hash), ``slots``
-    (the value behind each placeholder, 0 for words) and ``n_windows`` of the text.
+def _filter_bits(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's two places in the filter."""
+    return (windows & np.uint64(FILTER_BITS - 1)).astype(np.int64), (windows >> np.uint64(32) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
 
-    ``passing`` is a filter of FILTER_BITS bits; other windows are left out.
+
+def template_windows(df: DataFrame, key: str, passing: np.ndarray | None = None, lengths: frozenset[int] = frozenset()) -> DataFrame:
+    """Windows of the texts: ``key``, ``form``, ``place``, ``window`` (hash), ``slots``
+    (the value behind each placeholder, 0 for words) and ``n_windows`` of the text in this form.
+
+    ``passing`` is a filter of FILTER_BITS bits; other windows are left out. With
+    it, exact windows have each of ``lengths``; without, VERBATIM words or the whole text.
     """
 
     def windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,31 +106,46 @@ def template_windows(df: DataFrame, key: str, passing: np.ndarray | None = None)
             for i, j in blocks(offsets):
                 at, small_at = offsets[i : j + 1], small_offsets[i : j + 1]
                 words, kinds, firsts = templates(data[at[0] : at[-1]], at - at[0], small[small_at[0] : small_at[-1]], small_at - small_at[0])
-                n = max(len(words) - WINDOW + 1, 0)
-                shown, joined, plain = np.where(kinds > 0, kinds, words), np.zeros(n, np.uint64), np.zeros(n, np.int64)
-                for k in range(WINDOW):
-                    joined += shown[k : k + n] * _PLACES[k]
-                    plain += kinds[k : k + n] == 0
-                joined = mix(joined)
-                owner = np.searchsorted(firsts, np.arange(n), "right") - 1
-                good = (plain >= LEAST_WORDS) & (np.arange(n) + WINDOW <= firsts[owner + 1])
-                if passing is not None:
-                    good &= passing[(joined % np.uint64(FILTER_BITS)).astype(np.int64)]
-                rows = np.flatnonzero(good)
-                slots = np.where(kinds > 0, words, np.uint64(0)).view(np.int64)[rows[:, None] + np.arange(WINDOW)]
-                totals = np.bincount(owner[good], minlength=j - i)
+                n, sizes = len(words), np.diff(firsts)
+                owner = np.repeat(np.arange(j - i), sizes)
+                left = firsts[owner + 1] - np.arange(n)  # words from here to the end of the text
+                beyond = np.zeros(VERBATIM, np.uint64)
+
+                def windows(form: int, joined: np.ndarray, good: np.ndarray, kinds: np.ndarray | None = None) -> list[np.ndarray]:
+                    rows = np.flatnonzero(good)
+                    found = mix(joined[rows] + np.uint64(form))
+                    if passing is not None:
+                        one, two = _filter_bits(found)
+                        kept = passing[one] & passing[two]
+                        rows, found = rows[kept], found[kept]
+                    slots = np.zeros((len(rows), WINDOW), np.int64)
+                    if kinds is not None:
+                        slots = np.where(kinds > 0, words, np.uint64(0)).view(np.int64)[rows[:, None] + np.arange(WINDOW)]
+                    totals = np.bincount(owner[rows], minlength=j - i)
+                    return [i + owner[rows], np.full(len(rows), form), rows - firsts[owner[rows]], found.view(np.int64), slots.ravel(), totals[owner[rows]]]
+
+                parts = []
+                for form, held in ((RENAMED, kinds),):
+                    shown = np.concatenate([np.where(held > 0, held, words), beyond])
+                    plain = np.concatenate([[0], np.cumsum(np.concatenate([held == 0, beyond > 0]))])
+                    joined = sum(shown[k : k + n] * _PLACES[k] for k in range(WINDOW))
+                    parts.append(windows(form, joined, (left >= WINDOW) & (plain[WINDOW : WINDOW + n] - plain[:n] >= LEAST_WORDS), held))
+                shown, joined = np.concatenate([words, beyond]), np.zeros(n, np.uint64)
+                for length in range(1, VERBATIM + 1):
+                    joined += shown[length - 1 : length - 1 + n] * _PLACES[length - 1]
+                    if passing is None:
+                        parts.append(windows(EXACT + length, joined, (left >= length) & (np.minimum(sizes, VERBATIM)[owner] == length)))
+                    elif length in lengths:
+                        parts.append(windows(EXACT + length, joined, left >= length))
+                owners, forms, places, found, slots, totals = map(np.concatenate, zip(*parts))
+                slots = pa.ListArray.from_arrays(np.arange(len(owners) + 1, dtype=np.int32) * WINDOW, pa.array(slots))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(i + owner[rows])),
-                        pa.array(rows - firsts[owner[rows]], pa.int64()),
-                        pa.array(joined[rows].view(np.int64)),
-                        pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * WINDOW, pa.array(slots.ravel())),
-                        pa.array(totals[owner[rows]], pa.int64()),
-                    ],
-                    ["key", "place", "window", "slots", "n_windows"],
+                    [batch.column(0).take(pa.array(owners)), pa.array(forms, pa.int32()), pa.array(places, pa.int64()), pa.array(found), slots, pa.array(totals, pa.int64())],
+                    ["key", "form", "place", "window", "slots", "n_windows"],
                 )
 
-    found = df.select(F.col(key).cast("bigint").alias("key"), "text", F.lower("text")).mapInArrow(windowed, "key bigint, place bigint, window bigint, slots array<bigint>, n_windows bigint")
+    schema = "key bigint, form int, place bigint, window bigint, slots array<bigint>, n_windows bigint"
+    found = df.select(F.col(key).cast("bigint").alias("key"), "text", F.lower("text")).mapInArrow(windowed, schema)
     return found.withColumnRenamed("key", key)
 
 
@@ -127,24 +153,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     """``doc_id``, ``item_id``, ``n_matched`` and ``coverage`` of each question found in a document.
 
     A question counts as found where at least ``coverage`` of its windows stand
-    in the document in order, with corresponding values. Null and empty texts
-    match nothing, nor do questions of fewer than WINDOW words. Repeated rows
-    count once. Other columns are ignored.
+    in the document in order, with corresponding values, or where VERBATIM of
+    its words, or all of fewer, stand there in a row. Null and empty texts match
+    nothing. Repeated rows count once. Other columns are ignored.
     """
     asked = template_windows(benchmark.select("item_id", "text").distinct(), "item_id")
-    bits = asked.select(F.pmod("window", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct()
+    bits = [F.col("window").bitwiseAND(FILTER_BITS - 1), F.shiftrightunsigned("window", 32).bitwiseAND(FILTER_BITS - 1)]
+    used = asked.select("form", F.explode(F.array(*bits)).alias("bit")).distinct().collect()  # at most FILTER_BITS rows a form
     passing = np.zeros(FILTER_BITS, bool)
-    passing[[r["bit"] for r in bits.collect()]] = True  # at most FILTER_BITS rows
-    asked = asked.select("item_id", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "n_windows")
-    met = template_windows(docs, "doc_id", passing).drop("n_windows").join(asked, "window")
+    passing[[r["bit"] for r in used]] = True
+    lengths = frozenset(r["form"] - EXACT for r in used if r["form"] > EXACT)
+    asked = asked.select("item_id", "form", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "n_windows")
+    met = template_windows(docs, "doc_id", passing, lengths).drop("n_windows").join(asked, ["window", "form"])
 
-    run = ["doc_id", "item_id", "n_windows", F.col("place") - F.col("item_place")]
+    run = ["doc_id", "item_id", "form", "n_windows"]
     values = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != 0)
-    runs = met.groupBy(*run[:3], run[3].alias("shift")).agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+    runs = met.groupBy(*run, (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     corresponds = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["a"])))
-    found = runs.where(corresponds).groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint").alias("n_matched"))
+    found = runs.where(corresponds).groupBy(*run).agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint").alias("n_matched"))
     share = F.col("n_matched") / F.col("n_windows")
-    return found.where(share >= coverage).select("doc_id", "item_id", "n_matched", share.alias("coverage"))
+    first = F.min_by(F.struct("n_matched", share.alias("coverage")), "form").alias("found")
+    return found.where((share >= coverage) | (F.col("form") > EXACT)).groupBy("doc_id", "item_id").agg(first).select("doc_id", "item_id", "found.*")
 
 
 def leaked_questions(spark: SparkSession, root: str) -> DataFrame:

@@ -179,3 +179,17 @@ def test_terms_disclose_an_entity_seen_once(spark):
         0: ["ann@mail.example", "Quillfeather", "QUILLFEATHER"],
         1: ["+1 (555) 010-9999", "bo", "tanglewood"],
     }
+
+
+def test_short_and_partly_quoted_questions_found(spark):
+    long = prose(31, 59)
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Ann 3 Bob 4 Carl 5 Dora 6 Emil 7"), (3, long), (5, None), (6, "?")], "item_id bigint, text string")
+    texts = [
+        f"{prose(40, 9)}. what is the capital of france {prose(41, 9)}",
+        f"{prose(42, 9)} Ann 3 Bob 4 Carl 5 Dora 6 Emil 7 {prose(43, 9)}",
+        f"changed {' '.join(long.split()[20:44])} changed",
+        "What is the capital of Spain?",
+        f"changed {' '.join(long.split()[20:28])} changed",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contamination.contaminated(docs, items).collect()) == [(0, 1), (1, 2), (2, 3)]
