@@ -3,8 +3,9 @@
 Texts become templates: numbers, units and names give way to typed placeholders.
 Windows of template words are matched by a hash join. A match is believed where
 the values behind the placeholders correspond: one value of the question always
-stands for one value of the document. Word for word,
-a long run is enough, or the whole of a short question.
+stands for one value of the document. Whether a word is a name shows in its
+case only, so windows are matched with names as plain words too, in any case.
+Word for word, a long run is enough, or the whole of a short question.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ LEAST_WORDS = 4
 COVERAGE = 0.5
 #: Words in a row that count as found whatever their share of the question; a shorter question must stand there whole.
 VERBATIM = 16
-#: Forms of a window: with placeholders; EXACT + n is n words as they are.
-RENAMED, EXACT = 0, 1
+#: Forms of a window: names as placeholders, names as words; EXACT + n is n words as they are.
+RENAMED, NAMED, EXACT = 0, 1, 1
 #: Bits of the filter that keeps unrelated windows out of the join.
 FILTER_BITS = 1 << 20
 
@@ -125,7 +126,7 @@ def template_windows(df: DataFrame, key: str, passing: np.ndarray | None = None,
                     return [i + owner[rows], np.full(len(rows), form), rows - firsts[owner[rows]], found.view(np.int64), slots.ravel(), totals[owner[rows]]]
 
                 parts = []
-                for form, held in ((RENAMED, kinds),):
+                for form, held in ((RENAMED, kinds), (NAMED, np.where(kinds == NAME, np.uint64(0), kinds))):
                     shown = np.concatenate([np.where(held > 0, held, words), beyond])
                     plain = np.concatenate([[0], np.cumsum(np.concatenate([held == 0, beyond > 0]))])
                     joined = sum(shown[k : k + n] * _PLACES[k] for k in range(WINDOW))

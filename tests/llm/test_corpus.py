@@ -193,3 +193,11 @@ def test_short_and_partly_quoted_questions_found(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert sorted((r.doc_id, r.item_id) for r in contamination.contaminated(docs, items).collect()) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_questions_with_names_found_in_any_case(spark):
+    asked = "On Monday Ann gave Bob 12 red apples and Carl gave Dora 7 green pears before Emil met Fritz"
+    other = asked.replace("12", "15")
+    items = spark.createDataFrame([(1, asked)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, other.lower()), (2, other.upper()), (3, other.title()), (4, prose(4))], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in contamination.contaminated(docs, items).collect()) == [1, 2, 3]
