@@ -9,6 +9,7 @@ its result is read back from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,22 +30,22 @@ from clickflow.schema import MESSAGE_SCHEMA
 from clickflow.sources.messages import read_message_files, read_text_stream
 from clickflow.sources.refined import read_refined
 from clickflow.streaming.engine import EngineLayout, run_to_end, start_live_engine
-from clickflow.streaming.live_scores import PREFERENCE, RANKING, live_score_updates, start_live_scores
+from clickflow.streaming.live_scores import PREFERENCE, RANKING, carry_totals, live_score_updates, start_live_scores
 from clickflow.streaming.refine import enriched_stream, refine_stream, start_refine
 
 AVAILABLE_NOW = {"availableNow": True}
 
 _PREFERENCE_SCHEMA = (
     "user_id string, category_code string, total_score bigint, event_time timestamp, first_event_time timestamp, "
-    "batch_id bigint"
+    "written_at timestamp, batch_id bigint"
 )
 _DAILY_SCHEMA = (
     "user_id string, category_code string, total_score bigint, event_time timestamp, first_event_time timestamp, "
-    "event_date date, batch_id bigint"
+    "event_date date, written_at timestamp, batch_id bigint"
 )
 _RANKING_SCHEMA = (
     "category_code string, product_id string, pop_score bigint, event_time timestamp, first_event_time timestamp, "
-    "batch_id bigint"
+    "written_at timestamp, batch_id bigint"
 )
 
 
@@ -93,20 +94,24 @@ def run_live_scores(
     period: str | None = None,
     markers_root: str | None = None,
     store: ScoreStore | None = None,
+    carried: DataFrame | None = None,
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run one live score job to the end of the stream, its changed totals
-    going to ``store`` too; its final state, folded from the changelog."""
+    going to ``store`` too; its final state, folded from the changelog. The
+    checkpoint is that of ``name``, by default the kind."""
     changelog = f"{folder}/changelog"
-    updates = live_score_updates(enriched_stream(messages), kind, dedup=dedup, period=period)
+    updates = live_score_updates(enriched_stream(messages), kind, dedup=dedup, period=period, carried=carried)
     query = start_live_scores(
         updates,
         kind,
         changelog,
-        f"{folder}/_checkpoints/{kind}",
+        f"{folder}/_checkpoints/{name or kind}",
         AVAILABLE_NOW,
         store=store,
         markers_root=markers_root,
-        state_partitions=state_size(spark),
+        state_partitions=state_partitions or state_size(spark),
     )
     query.awaitTermination()
     if kind == RANKING:
@@ -163,6 +168,44 @@ def live_scores_daily(spark: SparkSession, root: str) -> DataFrame:
     return state.select("user_id", "category_code", "event_date", "total_score", "event_time")
 
 
+#: Broker time from which new score jobs take over in ``live_state_migration``.
+TAKEOVER = dt.datetime(2026, 11, 12, tzinfo=dt.timezone.utc)
+
+
+def live_state_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Final live totals after new score jobs, with half the state partitions, took over from the old ones.
+
+    The old jobs read the records before TAKEOVER and stop; the new ones start
+    from their totals (``carried_score``) and read the others. Both write to the
+    same changelog and store."""
+    folder, before = work_dir(spark, "live-migration"), F.col("timestamp") < F.lit(TAKEOVER)
+    topic, store = topic_stream(spark, root), ScoreStore(f"{folder}/store")
+    results = []
+    for kind, owner, member, total in ((PREFERENCE, "user_id", "category_code", "total_score"), (RANKING, "category_code", "product_id", "pop_score")):
+        own = f"{folder}/{kind}"
+        run_live_scores(spark, topic.where(before), own, kind, store=store, name="old")
+        carried = carry_totals(spark, f"{own}/_checkpoints/old", kind, f"{own}/carried")
+        final = run_live_scores(spark, topic.where(~before), own, kind, store=store, carried=carried, name="new", state_partitions=state_size(spark) // 2 + 1)
+        keys = [F.lit(kind).alias("kind"), F.col(owner).alias("owner"), F.col(member).alias("member")]
+        nothing, old = F.lit(None).cast("bigint"), spark.read.parquet(f"{own}/carried")
+        results.append(final.select(*keys, nothing.alias("carried_score"), F.col(total).alias("total_score"), "event_time"))
+        results.append(old.select(*keys, F.col("event_weight").alias("carried_score"), nothing.alias("total_score"), F.lit(None).cast("timestamp").alias("event_time")))
+    return reduce(DataFrame.unionByName, results).groupBy("kind", "owner", "member").agg(*[F.max(c).alias(c) for c in ("carried_score", "total_score", "event_time")])
+
+
+_CARRIED = f"CAST(sum(event_weight) FILTER (CAST(timestamp AS TIMESTAMP) < TIMESTAMP '{TAKEOVER:%Y-%m-%d %H:%M:%S}') AS BIGINT)"
+_TIMED_RECORDS = message_plans.DECODED_ENRICHED.replace("_t AS event_time,", "timestamp, _t AS event_time,").replace(
+    'SELECT partition, "offset",', 'SELECT timestamp, partition, "offset",'
+)
+
+LIVE_STATE_MIGRATION_SQL = f"""{_TIMED_RECORDS}
+SELECT 'preference' AS kind, user_id AS owner, category_code AS member, {_CARRIED} AS carried_score,
+       CAST(sum(event_weight) AS BIGINT) AS total_score, max(event_time) AS event_time
+FROM enriched GROUP BY 2, 3
+UNION ALL
+SELECT 'ranking', category_code, product_id, {_CARRIED}, CAST(sum(event_weight) AS BIGINT), max(event_time) FROM enriched GROUP BY 2, 3"""
+
+
 def write_day_markers(spark: SparkSession, root: str) -> DataFrame:
     """Markers written for every closed date of the records, listed back."""
     folder = work_dir(spark, "day-markers")

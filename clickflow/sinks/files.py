@@ -52,6 +52,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     """Entries directly under ``path``; empty when it does not exist."""
     fs, p = _fs(spark, path)

@@ -7,6 +7,7 @@ import pytest
 
 from clickflow.plans.events import refined_events
 from clickflow.sinks import files
+from clickflow.sinks import refined as refined_sink
 from clickflow.sinks.refined import append_batch, compact_day, compact_days, partition_dir, write_refined
 from clickflow.sources.refined import read_refined
 from tests.helpers import multiset
@@ -79,3 +80,31 @@ def test_compaction_keeps_rows_appended_meanwhile_and_replays_add_none(spark, re
     assert compact_day(spark, table, day)
     append_batch(batch, table, 0)
     assert read_refined(spark, table).count() == 2 * batch.count() > 0
+
+
+def test_compaction_leaves_uncommitted_batches_to_their_replay(spark, refined, scratch, monkeypatch):
+    table, day = f"{scratch}/refined", dt.date(2019, 11, 29)
+    batch = refined.where("month = 11 and day = 29")
+    append_batch(batch, table, 0)
+
+    def lost(spark, path):
+        raise OSError("stopped before the marker")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "touch", lost)
+        with pytest.raises(OSError, match="before the marker"):
+            append_batch(batch, table, 1)
+    assert compact_day(spark, table, day)
+    append_batch(batch, table, 1)
+    assert read_refined(spark, table).count() == 2 * batch.count() > 0
+
+
+def test_large_days_are_split_and_small_ones_are_one_file(spark, refined, scratch, monkeypatch):
+    monkeypatch.setattr(refined_sink, "FILE_ROWS", 50)
+    table, days = f"{scratch}/refined", refined.groupBy("year", "month", "day").count().collect()
+    append_batch(refined, table, 0)
+    for r in days:
+        if r.year is not None:
+            found = len(files_under(partition_dir(table, dt.date(r.year, r.month, r.day))))
+            assert found == 1 if r["count"] < 50 else 1 < found <= r["count"] // 50 + 1
+    assert multiset(read_refined(spark, table).collect()) == multiset(refined.collect())

@@ -18,8 +18,8 @@ from clickflow.sinks.export import ScoreStore
 from clickflow.sinks.refined import append_batch
 from clickflow.sources.refined import read_refined
 from clickflow.streaming.engine import run_until_any_stops
-from clickflow.streaming.live_scores import PREFERENCE, live_score_updates, start_live_scores
-from clickflow.streaming.refine import refine_stream, start_refine
+from clickflow.streaming.live_scores import PREFERENCE, carry_totals, live_score_updates, start_live_scores
+from clickflow.streaming.refine import append_to, refine_stream, start_refine
 from tests.helpers import multiset
 
 DAY = dt.datetime(2019, 10, 3, tzinfo=dt.timezone.utc)
@@ -129,8 +129,10 @@ def test_refine_goes_on_after_a_stop_between_write_and_commit(spark, scratch):
     for i, rows in enumerate(BATCHES):
         write_batch(folder, i, rows)
 
+    append = append_to(table, checkpoint)
+
     def write_then_fail(batch, batch_id):
-        append_batch(batch, table, batch_id)
+        append(batch, batch_id)
         if batch_id == 1:
             raise RuntimeError("stopped before the commit")
 
@@ -227,3 +229,28 @@ def test_topic_table_may_be_a_folder_of_files(spark, data_dir, scratch):
     totals = ["user_id", "category_code", "total_score"]
     want = multiset(one.select(*totals).collect())
     assert want and multiset(several.select(*totals).collect()) == want
+
+
+def test_two_refine_jobs_share_a_table(spark, scratch):
+    table = f"{scratch}/refined"
+    for name, rows in (("one", BATCHES[:2]), ("two", BATCHES[:2])):
+        for i, batch in enumerate(rows):
+            write_batch(f"{scratch}/{name}", i, batch)
+        run_refine(spark, f"{scratch}/{name}", table, f"{scratch}/ck-{name}")
+    got = sorted(r.user_id for r in read_refined(spark, table).collect())
+    assert got == ["a", "a", "b", "b", "d", "d"]
+
+
+def test_new_job_goes_on_from_old_totals(spark, scratch):
+    folder, changelog = f"{scratch}/in", f"{scratch}/log"
+    for i, rows in enumerate(BATCHES[:3]):
+        write_batch(folder, i, rows)
+    run_totals(spark, folder, changelog, f"{scratch}/old")
+    write_batch(f"{scratch}/new-in", 0, BATCHES[3])
+    carried = carry_totals(spark, f"{scratch}/old", PREFERENCE, f"{scratch}/carried")
+    updates = live_score_updates(source(spark, f"{scratch}/new-in"), PREFERENCE, carried=carried)
+    query = start_live_scores(updates, PREFERENCE, changelog, f"{scratch}/new", {"availableNow": True}, state_partitions=3)
+    query.awaitTermination()
+    folded = fold_changelog(spark.read.parquet(changelog), ["user_id", "category_code"], ["total_score", "first_event_time"]).collect()
+    assert {r.user_id: r.total_score for r in folded} == EXPECTED_TOTALS
+    assert {r.user_id: r.first_event_time for r in folded}["a"] == as_naive(at(0, 30))
