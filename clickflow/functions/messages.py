@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from clickflow.schema import RAW_SCHEMA
 
 
+_CHECK = "_checksum"
+_LISTED = ArrayType(StructType([*RAW_SCHEMA.fields, StructField(_CHECK, StringType())]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,10 +21,15 @@ def message_text(value: Column | str) -> Column:
 
 
 def _only_object(value: Column | str) -> Column:
-    """The record read as the one element of a JSON array, so that text after
-    the object, or a second object, makes it invalid."""
-    listed = F.from_json(F.concat(F.lit("["), message_text(value), F.lit("]")), ArrayType(RAW_SCHEMA), _STRICT_JSON)
-    return F.when(F.size(listed) == 1, listed[0])
+    """The record read as the first of two elements of a JSON array, the second
+    being a checksum of the record. Where anything stands after the object, be it
+    text, a bracket or another object, the checksum isn't second. The one-element
+    ``transform`` names the parsed array, so it is parsed once."""
+    text = message_text(value)
+    check = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_CHECK}":"'), check, F.lit('"}]')), _LISTED, _STRICT_JSON)
+    whole = F.transform(F.array(listed), lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1))[_CHECK] == check), F.get(x, F.lit(0))))
+    return F.get(whole, F.lit(0)).dropFields(_CHECK)
 
 
 def decode_value(value: Column | str) -> Column:

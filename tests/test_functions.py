@@ -140,7 +140,7 @@ def test_key_parsing(spark, key, owner, category, third):
 
 def test_only_one_strict_json_object_is_valid(spark):
     # Made-up records: text after the object, two objects, single quotes, a number that JSON lacks.
-    bad = ['{"user_id":"u"} trailing', '{"user_id":"u"}{"user_id":"v"}', "{'user_id':'u'}", '{"user_id":NaN}', "null", "[]", ""]
+    bad = ['{"user_id":"u"}] trailing', '{"user_id":"u"}] {"user_id":"v"}', '{"user_id":"u"}}', '{"user_id":"u"},{"_checksum":"1"}]', '{"user_id":"u"} trailing', '{"user_id":"u"}{"user_id":"v"}', "{'user_id':'u'}", '{"user_id":NaN}', "null", "[]", ""]
     rows = spark.createDataFrame([(v,) for v in bad], "v string").select(decode_value("v")["user_id"].alias("u"), is_json_object("v").alias("o")).collect()
     assert [tuple(r) for r in rows] == [(None, False)] * len(bad)
 
