@@ -160,33 +160,42 @@ def score_changelog(writes: DataFrame) -> DataFrame:
     return latest.select(kind.alias("kind"), "key", "member", "batch_id", "score", "written_at")
 
 
-def _with_previous_expiry(writes: DataFrame, bucket: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _expiry(writes: DataFrame) -> Column:
+    """When the key of a write expires: as a snapshot says, or by the write's time to live."""
+    known = [F.col("expires_at")] if "expires_at" in writes.columns else []
+    lived = [F.expr("timestampadd(SECOND, ttl_seconds, written_at)")] if "ttl_seconds" in writes.columns else []
+    return F.coalesce(*known, *lived)
+
+
+def _with_previous_expiry(writes: DataFrame, bucket: str, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The writes with their ``_expiry``; the same with ``_prev_expiry``, that
     of the write before in the key's time bucket; and one row per key and
     bucket with the expiry left by the bucket before.
 
     As the predecessor of a write is found within (key, bucket) groups, a key
     with a huge share of all writes is still split over many tasks. The rows
-    per key of the third table are bounded by the span's bucket count."""
+    per key of the third table are bounded by the span's bucket count. Each
+    value of the columns ``by`` is a store of its own."""
     w = writes.select(
+        *by,
         "key",
         "member",
         "score",
         "write_id",
         "written_at",
-        F.expr("timestampadd(SECOND, ttl_seconds, written_at)").alias("_expiry"),
+        _expiry(writes).alias("_expiry"),
         F.date_trunc(bucket, "written_at").alias("_bucket"),
     )
-    in_bucket = Window.partitionBy("key", "_bucket").orderBy(*_WRITE_ORDER)
+    in_bucket = Window.partitionBy(*by, "key", "_bucket").orderBy(*_WRITE_ORDER)
     flagged = w.withColumn("_prev_expiry", F.lag("_expiry").over(in_bucket))
     inner_restart = F.when(F.col("written_at") >= F.col("_prev_expiry"), F.struct(*_WRITE_ORDER))
     # Same partitioning as the window, so no shuffle.
-    buckets = flagged.groupBy("key", "_bucket").agg(
+    buckets = flagged.groupBy(*by, "key", "_bucket").agg(
         F.min(F.struct(*_WRITE_ORDER)).alias("_first"),
         F.max(F.struct(*_WRITE_ORDER, "_expiry")).alias("_last"),
         F.max(inner_restart).alias("_inner"),
     )
-    by_bucket = Window.partitionBy("key").orderBy("_bucket")
+    by_bucket = Window.partitionBy(*by, "key").orderBy("_bucket")
     return w, flagged, buckets.withColumn("_prev_expiry", F.lag(F.col("_last._expiry")).over(by_bucket))
 
 
@@ -201,57 +210,72 @@ def key_lapses(writes: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
-def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") -> DataFrame:
-    """The store at ``as_of`` (a naive datetime is UTC): alive keys and the
-    members written since each key's latest restart, with their latest score
-    and write time.
+def store_snapshot(writes: DataFrame, as_of: dt.datetime | str, bucket: str = "hour", by: Sequence[str] = ()) -> DataFrame:
+    """The store at ``as_of`` as writes that give the same store again: of each
+    alive key the members written since its latest restart, each with its latest
+    write and ``expires_at``, when the key lapses.
 
-    A write renews its whole key until ``written_at + ttl_seconds``; a write
-    at or after the expiry left by the key's previous write finds the key
-    lapsed, so it restarts empty."""
-    at = utc_instant(as_of)
-    w, _, edges = _with_previous_expiry(writes.where(F.col("written_at") <= at), bucket)
+    A later state follows from a snapshot and the writes after it; older writes
+    are not needed, and do no harm. ``as_of`` may name a column, so that many
+    states are folded at once; ``by`` lists the columns that tell them apart."""
+    at = F.col(as_of) if isinstance(as_of, str) else utc_instant(as_of)
+    w, _, edges = _with_previous_expiry(writes.where(F.col("written_at") <= at), bucket, by)
     edge_restart = F.when(
         F.col("_prev_expiry").isNull() | (F.col("_first.written_at") >= F.col("_prev_expiry")), F.col("_first")
     )
-    per_key = edges.groupBy("key").agg(
+    per_key = edges.groupBy(*by, "key").agg(
         F.max(F.greatest(edge_restart, F.col("_inner"))).alias("_restart"), F.max("_last").alias("_last")
     )
-    alive = per_key.where(at < F.col("_last._expiry")).select("key", "_restart")
-    members = w.groupBy("key", "member").agg(F.max(F.struct(*_WRITE_ORDER, "score")).alias("_w"))
-    kept = members.join(alive, "key").where(
+    alive = per_key.where(at < F.col("_last._expiry")).select(*by, "key", "_restart", F.col("_last._expiry").alias("expires_at"))
+    members = w.groupBy(*by, "key", "member").agg(F.max(F.struct(*_WRITE_ORDER, "score")).alias("_w"))
+    kept = members.join(alive, [*by, "key"]).where(
         F.struct(F.col("_w.written_at"), F.col("_w.write_id")) >= F.col("_restart")
     )
-    return kept.select("key", "member", F.col("_w.score").alias("score"), F.col("_w.written_at").alias("written_at"))
+    return kept.select(*by, "key", "member", "_w.score", "_w.written_at", "_w.write_id", "expires_at")
+
+
+def store_state(writes: DataFrame, as_of: dt.datetime, bucket: str = "hour") -> DataFrame:
+    """The store at ``as_of`` (a naive datetime is UTC): alive keys and the
+    members written since each key's latest restart, with their latest score
+    and write time.
+
+    A write renews its whole key until ``written_at + ttl_seconds``; a write
+    at or after the expiry left by the key's previous write finds the key
+    lapsed, so it restarts empty."""
+    return store_snapshot(writes, as_of, bucket).select("key", "member", "score", "written_at")
 
 
-def serving_user_preference(state: DataFrame, k: int = config.TOP_CATEGORIES_K) -> DataFrame:
+def serving_user_preference(state: DataFrame, k: int = config.TOP_CATEGORIES_K, by: Sequence[str] = ()) -> DataFrame:
     """Every owner's top ``k`` categories from the store: history and today
     scores, each truncated toward zero, added per member (a missing side
-    counts 0); ties by member ascending."""
+    counts 0); ties by member ascending. Each value of the columns ``by`` is a
+    store of its own."""
     prefs = state.where(
         F.col("key").startswith("pref:user:") & key_kind(F.col("key")).isin("today", "history")
     ).select(
+        *by,
         preference_owner(F.col("key")).alias("user_id"),
         F.col("member").alias("category_code"),
         F.coalesce(whole_score("score"), F.lit(0)).alias("_part"),
     )
-    combined = prefs.groupBy("user_id", "category_code").agg(F.sum("_part").cast("bigint").alias("score"))
-    ranked = top_k(combined, ["user_id"], [F.col("score").desc(), F.col("category_code").asc()], k)
-    return ranked.select("user_id", "rank", "category_code", "score")
+    combined = prefs.groupBy(*by, "user_id", "category_code").agg(F.sum("_part").cast("bigint").alias("score"))
+    ranked = top_k(combined, [*by, "user_id"], [F.col("score").desc(), F.col("category_code").asc()], k)
+    return ranked.select(*by, "user_id", "rank", "category_code", "score")
 
 
-def serving_top_products(state: DataFrame, k: int = config.TOP_PRODUCTS_K) -> DataFrame:
+def serving_top_products(state: DataFrame, k: int = config.TOP_PRODUCTS_K, by: Sequence[str] = ()) -> DataFrame:
     """Every live ranking's top ``k`` members by stored score, ties by member
-    descending; the score shown is truncated toward zero."""
+    descending; the score shown is truncated toward zero. Each value of the
+    columns ``by`` is a store of its own."""
     ranking = state.where(_live_ranking_keys()).select(
+        *by,
         ranking_category(F.col("key")).alias("category_code"),
         F.col("member").alias("product_id"),
         decimal_score("score").alias("_stored"),
         whole_score("score").alias("score"),
     )
-    ranked = top_k(ranking, ["category_code"], [F.col("_stored").desc(), F.col("product_id").desc()], k)
-    return ranked.select("category_code", "rank", "product_id", "score")
+    ranked = top_k(ranking, [*by, "category_code"], [F.col("_stored").desc(), F.col("product_id").desc()], k)
+    return ranked.select(*by, "category_code", "rank", "product_id", "score")
 
 
 def serving_categories(state: DataFrame, fallback: Sequence[str] = config.FALLBACK_CATEGORIES) -> DataFrame:

@@ -3,13 +3,16 @@ serving tables, the changelog, expiry and the serving answers."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import config
 from clickflow.operators import ranking, serving
 from clickflow.plans import sql
-from clickflow.session import use_utc
+from clickflow.session import use_utc, work_dir
 from clickflow.sources.tables import read_table
 
 AS_OF = config.DEFAULT_AS_OF
@@ -151,6 +154,86 @@ SELECT user_id, rank, category_code, score,
 FROM ({SERVING_USER_PREFERENCE_SQL})"""
 
 
+
+#: Time of day at which past answers are shown, and days between two snapshots.
+ANSWER_HOUR, SNAPSHOT_DAYS = 3, 7
+
+
+def answer_history(spark: SparkSession, root: str, every: int = SNAPSHOT_DAYS) -> DataFrame:
+    """Both of the dashboard's answers at ANSWER_HOUR of every day.
+
+    A snapshot of the store is written for every seventh day, made from the one
+    before and the writes since. Each answer is read from its latest snapshot and
+    the writes after that, all days in one job."""
+    log = writes(spark, root)
+    # The date of the first answer that sees a write.
+    shifted = F.expr(f"timestampadd(HOUR, -{ANSWER_HOUR}, written_at)")
+    day = F.date_add(F.to_date(shifted), F.when(shifted > F.date_trunc("DAY", shifted), 1).otherwise(0))
+    first, last = log.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        first = last = AS_OF.date()
+    numbered = log.select("key", "member", "score", "written_at", "write_id", F.expr("timestampadd(SECOND, ttl_seconds, written_at)").alias("expires_at"), F.datediff(day, F.lit(first)).alias("_n"))
+    final, folder = (last - first).days, work_dir(spark, "snapshots")
+
+    def instant(n: int) -> dt.datetime:
+        return dt.datetime.combine(first + dt.timedelta(days=n), dt.time(ANSWER_HOUR), dt.timezone.utc)
+
+    parts, held = [], None
+    for n in range(every, final + 1, every):
+        since = numbered.where((F.col("_n") > (n - every if n > every else -1)) & (F.col("_n") <= n)).drop("_n")
+        serving.store_snapshot(since if held is None else held.unionByName(since), instant(n)).write.parquet(f"{folder}/{n}")
+        held = spark.read.parquet(f"{folder}/{n}").select(*since.columns)
+        parts.append(held.withColumns({"_from": F.lit(n), "_until": F.lit(n + every - 1)}))
+    # A write counts for the answers from its own to the last before the next snapshot.
+    until = every * F.greatest(F.lit(1), F.ceil(F.col("_n") / every)).cast("int") - 1
+    parts.append(numbered.withColumns({"_from": F.col("_n"), "_until": until}).drop("_n"))
+    answers = F.sequence("_from", F.least("_until", F.lit(final)))
+    seen = reduce(DataFrame.unionByName, parts).where(F.col("_from") <= F.least("_until", F.lit(final))).withColumn("_n", F.explode(answers))
+    seen = seen.withColumn("as_of", F.timestamp_add("DAY", "_n", F.lit(instant(0)))).drop("_n", "_from", "_until")
+    state = serving.store_snapshot(seen, "as_of", by=["as_of"])
+    preferences, rankings = serving.serving_user_preference(state, by=["as_of"]), serving.serving_top_products(state, by=["as_of"])
+    return preferences.select(
+        "as_of", F.lit("preference").alias("answer"), F.col("user_id").alias("owner"), "rank", F.col("category_code").alias("item"), "score"
+    ).unionByName(
+        rankings.select("as_of", F.lit("ranking").alias("answer"), F.col("category_code").alias("owner"), "rank", F.col("product_id").alias("item"), "score")
+    )
+
+
+_DAILY_STATE = f"""WITH instants AS (
+  SELECT CAST(unnest(generate_series(
+    (SELECT date_trunc('day', min(CAST(written_at AS TIMESTAMP)) - INTERVAL {ANSWER_HOUR} HOUR - INTERVAL 1 MICROSECOND) + INTERVAL {24 + ANSWER_HOUR} HOUR FROM score_writes),
+    (SELECT date_trunc('day', max(CAST(written_at AS TIMESTAMP)) - INTERVAL {ANSWER_HOUR} HOUR - INTERVAL 1 MICROSECOND) + INTERVAL {24 + ANSWER_HOUR} HOUR FROM score_writes),
+    INTERVAL 1 DAY)) AS TIMESTAMP) AS as_of
+),
+runs AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY key ORDER BY written_at, write_id) AS life,
+         lead(written_at) OVER (PARTITION BY key ORDER BY written_at, write_id) AS next_at
+  FROM (SELECT key, member, score, write_id, CAST(written_at AS TIMESTAMP) AS written_at, CAST(written_at AS TIMESTAMP) + to_seconds(ttl_seconds) AS expiry,
+               CASE WHEN CAST(written_at AS TIMESTAMP) < lag(CAST(written_at AS TIMESTAMP) + to_seconds(ttl_seconds)) OVER (PARTITION BY key ORDER BY written_at, write_id)
+                    THEN 0 ELSE 1 END AS fresh
+        FROM score_writes)
+),
+alive AS (
+  SELECT as_of, key, life FROM instants JOIN runs ON written_at <= as_of AND (next_at IS NULL OR next_at > as_of) AND as_of < expiry
+),
+members AS (
+  SELECT a.as_of, r.key, r.member, r.score, row_number() OVER (PARTITION BY a.as_of, r.key, r.member ORDER BY r.written_at DESC, r.write_id DESC) AS latest
+  FROM alive a JOIN runs r ON r.key = a.key AND r.life = a.life AND r.written_at <= a.as_of
+),
+state AS (SELECT * FROM members WHERE latest = 1)"""
+
+ANSWER_HISTORY_SQL = f"""{_DAILY_STATE},
+p AS (SELECT as_of, regexp_extract(key, '^pref:user:(.*):[^:]*$', 1) AS owner, member AS item, CAST(sum(coalesce({_WHOLE}, 0)) AS BIGINT) AS score
+      FROM state WHERE starts_with(key, 'pref:user:') AND split_part(key, ':', -1) IN ('today', 'history') GROUP BY 1, 2, 3),
+c AS (SELECT as_of, regexp_extract(key, '^cat:rank:(.*):today$', 1) AS owner, member AS item, {_WHOLE} AS score,
+             row_number() OVER (PARTITION BY as_of, key ORDER BY try_cast(score AS DECIMAL(38,18)) DESC, member DESC) AS rank
+      FROM state WHERE starts_with(key, 'cat:rank:') AND ends_with(key, ':today'))
+SELECT as_of, 'preference' AS answer, owner, CAST(rank AS INTEGER) AS rank, item, score
+FROM (SELECT *, row_number() OVER (PARTITION BY as_of, owner ORDER BY score DESC, item) AS rank FROM p) WHERE rank <= 3
+UNION ALL
+SELECT as_of, 'ranking', owner, CAST(rank AS INTEGER), item, score FROM c WHERE rank <= 5"""
+
+
 def score_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Current preference scores of the stock owner list. The key filter
     reaches the scan, and expiry is folded only for those keys."""

@@ -9,6 +9,7 @@ bounded chunks. A client offers ``write_records(records)``, taking a list of
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any, Protocol
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators import serving
 from clickflow.schema import SCORE_WRITE_SCHEMA
 from clickflow.session import ship_package
 from clickflow.sinks import files
@@ -60,6 +62,17 @@ def _score_text() -> Column:
     return F.when(score == F.floor(score), F.floor(score).cast("string")).otherwise(score.cast("string"))
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+_SNAPSHOT_SCHEMA = "key string, member string, score string, written_at timestamp, write_id bigint, expires_at timestamp"
+
+
+def _aware(instant: dt.datetime | None) -> dt.datetime:
+    """``instant`` with its zone, UTC where it has none; now for None."""
+    if instant is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+
+
 @dataclass(frozen=True)
 class ScoreStore:
     """The write log under the folder ``log`` and, with ``client``, a
@@ -69,12 +82,26 @@ class ScoreStore:
     client: Callable[[], StoreClient] | None = None
     chunk_size: int = 1000
 
+    def _epochs(self, spark: SparkSession) -> list[int]:
+        """Numbers of the log's epochs; a snapshot begins a new one."""
+        return sorted(int(e.name.removeprefix("epoch=")) for e in files.list_dir(spark, self.log) if e.name.startswith("epoch="))
+
+    def _snapshots(self, spark: SparkSession) -> list[tuple[int, dt.datetime, str]]:
+        """Epoch, instant and folder of every finished snapshot."""
+        found = []
+        for e in files.list_dir(spark, f"{self.log.rstrip('/')}/_snapshots"):
+            if files.exists(spark, f"{e.path}/_SUCCESS"):
+                epoch, micros = map(int, e.name.split("-"))
+                found.append((epoch, _EPOCH + dt.timedelta(microseconds=micros), e.path))
+        return sorted(found)
+
     def write(self, records: DataFrame, job: str, batch_id: int | Column, written_at: Column | None = None) -> None:
         """Upsert a job's records (key, member, score, ttl_seconds).
 
-        Each job has a folder of its own in the log, partitioned by
-        ``batch_id``: jobs can write at the same time, and a repeated batch
-        replaces its own writes only."""
+        Each job has a folder of its own in the log's present epoch, partitioned
+        by ``batch_id``: jobs can write at the same time, and a repeated batch
+        replaces its own writes only. Repeated after a snapshot, it sets the same
+        scores again."""
         timed = records.select(
             "key",
             "member",
@@ -92,7 +119,7 @@ class ScoreStore:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(f"{self.log.rstrip('/')}/job={job}")
+            .parquet(f"{self.log.rstrip('/')}/epoch={max(self._epochs(records.sparkSession), default=0)}/job={job}")
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -100,6 +127,38 @@ class ScoreStore:
         files.mkdirs(spark, self.log)
         return spark.read.schema(SCORE_WRITE_SCHEMA).parquet(self.log).select(*SCORE_WRITE_SCHEMA.names)
 
+    def _since_snapshot(self, spark: SparkSession, as_of: dt.datetime) -> DataFrame:
+        """The latest snapshot up to ``as_of`` and the writes after it, as writes.
+
+        A write that was under way during a snapshot lands in the epoch before
+        it, so that one is read as well; older epochs are not even listed."""
+        taken = [s for s in self._snapshots(spark) if s[1] <= as_of]
+        if not taken:
+            return self.read(spark).drop("batch_id").withColumn("expires_at", F.lit(None).cast("timestamp"))
+        epoch, _, folder = taken[-1]
+        columns = ["write_id", "key", "member", "score", "ttl_seconds", "written_at", "expires_at"]
+        later = [f"{self.log.rstrip('/')}/epoch={e}" for e in self._epochs(spark) if e >= epoch - 1]
+        writes = spark.read.schema(SCORE_WRITE_SCHEMA).parquet(*later).withColumn("expires_at", F.lit(None).cast("timestamp"))
+        held = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(folder).withColumn("ttl_seconds", F.lit(None).cast("int"))
+        return held.select(*columns).unionByName(writes.select(*columns))
+
+    def state(self, spark: SparkSession, as_of: dt.datetime | None = None) -> DataFrame:
+        """What the store holds at ``as_of``, by default now (``serving.store_state``)."""
+        as_of = _aware(as_of)
+        return serving.store_state(self._since_snapshot(spark, as_of), as_of)
+
+    def snapshot(self, spark: SparkSession) -> None:
+        """Save what the store holds now, so that later answers need no older writes.
+
+        Take snapshots one at a time. Writers may go on meanwhile, as long as none
+        takes longer than the time between two snapshots."""
+        epoch = max(self._epochs(spark), default=0) + 1
+        files.mkdirs(spark, f"{self.log.rstrip('/')}/epoch={epoch}")
+        now = _aware(None)
+        held = serving.store_snapshot(self._since_snapshot(spark, now), now)
+        micros = (now - _EPOCH) // dt.timedelta(microseconds=1)
+        held.write.mode("errorifexists").parquet(f"{self.log.rstrip('/')}/_snapshots/{epoch}-{micros}")
+
 
 class RedisStyleClient:
     """Adapter for a redis-py style connection: ``pref:`` keys are hashes
