@@ -3,6 +3,7 @@ refined rows, live scores, daily history and the ranking answers."""
 
 from __future__ import annotations
 
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from clickflow.operators import dedup, enrich, history, ingest, ranking, scores,
 from clickflow.plans import sql
 from clickflow.schema import ARCHIVE_FIELDS
 from clickflow.session import use_utc, work_dir
-from clickflow.sinks.export import NoServer, ScoreStore
+from clickflow.sinks.export import FolderClient, ScoreStore, confirm_delivery, read_folder
 from clickflow.sources.tables import read_table
 
 RUN_DATE = config.DEFAULT_RUN_DATE
@@ -433,11 +434,13 @@ FROM ({DAILY_PRODUCT_SCORES_SQL}) WHERE category_code IS NOT NULL AND product_id
 
 def export_scores(spark: SparkSession, root: str) -> DataFrame:
     """Push the store records of the live and daily scores through a store
-    client, one per task in bounded chunks, then read back what the store
-    holds: the latest write per (key, member)."""
-    store = ScoreStore(work_dir(spark, "store-export"), NoServer, chunk_size=500)
+    client, one per task in bounded chunks, and return what the store behind it
+    holds. Fails if the store lacks a record that the write log has."""
+    folder = work_dir(spark, "store-export")
+    store = ScoreStore(f"{folder}/log", partial(FolderClient, f"{folder}/server"), chunk_size=10_000)
     store.write(serving_records(spark, root), "export", 0)
-    return serving.latest_writes(store.read(spark), ["key", "member"], ["score", "ttl_seconds"]).select(
+    sent = serving.latest_writes(store.read(spark), ["key", "member"], ["score", "ttl_seconds"])
+    return confirm_delivery(sent, read_folder(spark, f"{folder}/server")).select(
         "key", "member", F.col("score").cast("double").alias("score"), "ttl_seconds"
     )
 

@@ -268,7 +268,7 @@ def topic_to_answers(spark: SparkSession, root: str) -> DataFrame:
     for marker in sorted(r.key for r in markers.collect()):  # one per closed day
         day = marker.removeprefix(config.MARKER_PREFIX).removesuffix(config.MARKER_SUFFIX)
         run_daily_batch(spark, layout.refined, markers, dt.date.fromisoformat(day), score_store)
-    state = serving.store_state(score_store.read(spark), dt.datetime.now(dt.timezone.utc))
+    state = score_store.state(spark)
     preferences = serving.serving_user_preference(state)
     rankings = serving.serving_top_products(state)
     return preferences.select(

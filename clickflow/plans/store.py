@@ -4,7 +4,8 @@ serving tables, the changelog, expiry and the serving answers."""
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from clickflow import config
 from clickflow.operators import ranking, serving
 from clickflow.plans import sql
 from clickflow.session import use_utc, work_dir
+from clickflow.sinks.export import FolderClient, StoreClient, confirm_delivery, read_folder
+from clickflow.sinks.export import export_scores as export_records
 from clickflow.sources.tables import read_table
 
 AS_OF = config.DEFAULT_AS_OF
@@ -234,6 +237,33 @@ UNION ALL
 SELECT as_of, 'ranking', owner, CAST(rank AS INTEGER), item, score FROM c WHERE rank <= 5"""
 
 
+def refill_store(snapshot: DataFrame, as_of: dt.datetime, client: Callable[[], StoreClient], chunk_size: int = 10_000) -> DataFrame:
+    """Send a ``store_snapshot`` to an empty key-value store; the records sent, with ``expires_at``.
+
+    Every key gets the time to live that it had left at ``as_of``, in whole
+    seconds, never less. Sent again, the records change nothing."""
+    left = F.ceil(F.col("expires_at").cast("double") - F.lit(as_of.timestamp())).cast("int")
+    records = snapshot.select("key", "member", F.col("score").cast("double").alias("score"), left.alias("ttl_seconds"), "expires_at")
+    sent = work_dir(snapshot.sparkSession, "refill")
+    export_records(records, client, chunk_size).write.parquet(sent)
+    return snapshot.sparkSession.read.schema(records.schema).parquet(sent)
+
+
+def store_restore(spark: SparkSession, root: str, client: Callable[[str], StoreClient] = FolderClient) -> DataFrame:
+    """The store of the stock instant sent to an empty key-value store and read back:
+    per key, the members sent and those that the store holds with the same score.
+    Fails if one is missing."""
+    server = work_dir(spark, "restored")
+    sent = refill_store(serving.store_snapshot(writes(spark, root), AS_OF), AS_OF, partial(client, server))
+    found = confirm_delivery(sent, read_folder(spark, server))
+    return found.groupBy("key").agg(F.count("*").alias("sent"), F.count("score").alias("stored"), F.max("expires_at").alias("expires_at"))
+
+
+STORE_RESTORE_SQL = f"""{sql.STORE_STATE}
+SELECT key, count(*) AS sent, count(*) AS stored, max(expires_at) AS expires_at
+FROM state JOIN (SELECT key, _expiry AS expires_at FROM _o WHERE _rev = 1) USING (key) GROUP BY key"""
+
+
 def score_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Current preference scores of the stock owner list. The key filter
     reaches the scan, and expiry is folded only for those keys."""

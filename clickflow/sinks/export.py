@@ -10,11 +10,16 @@ bounded chunks. A client offers ``write_records(records)``, taking a list of
 from __future__ import annotations
 
 import datetime as dt
+import re
+import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any, Protocol
 
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +29,7 @@ from clickflow.session import ship_package
 from clickflow.sinks import files
 
 Record = tuple[str, str, float, int]
+_RECORD_FIELDS = ("key", "member", "score", "ttl_seconds")
 
 
 class StoreClient(Protocol):
@@ -47,7 +53,7 @@ def export_scores(records: DataFrame, client_factory: Callable[[], StoreClient],
             for batch in batches:
                 for at in range(0, batch.num_rows, chunk_size):
                     chunk = batch.slice(at, chunk_size)
-                    fields = [chunk.column(name).to_pylist() for name in ("key", "member", "score", "ttl_seconds")]
+                    fields = [chunk.column(name).to_pylist() for name in _RECORD_FIELDS]
                     client.write_records(list(zip(*fields)))
                 yield batch
         finally:
@@ -138,7 +144,7 @@ class ScoreStore:
         epoch, _, folder = taken[-1]
         columns = ["write_id", "key", "member", "score", "ttl_seconds", "written_at", "expires_at"]
         later = [f"{self.log.rstrip('/')}/epoch={e}" for e in self._epochs(spark) if e >= epoch - 1]
-        writes = spark.read.schema(SCORE_WRITE_SCHEMA).parquet(*later).withColumn("expires_at", F.lit(None).cast("timestamp"))
+        writes = spark.read.option("basePath", self.log).schema(SCORE_WRITE_SCHEMA).parquet(*later).withColumn("expires_at", F.lit(None).cast("timestamp"))
         held = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(folder).withColumn("ttl_seconds", F.lit(None).cast("int"))
         return held.select(*columns).unionByName(writes.select(*columns))
 
@@ -180,18 +186,73 @@ class RedisStyleClient:
             pipe.expire(key, ttl)
         pipe.execute()
 
+    def read_records(self, members: list[tuple[str, str]]) -> list[float | None]:
+        """Scores of (key, member) pairs, None for those that the server lacks."""
+        pipe = self._conn.pipeline()
+        for key, member in members:
+            (pipe.hget if key.startswith("pref:") else pipe.zscore)(key, member)
+        return [None if value is None else float(value) for value in pipe.execute()]
+
     def close(self) -> None:
         close = getattr(self._conn, "close", None)
         if close is not None:
             close()
 
 
-class NoServer:
-    """A client for deployments without a key-value server: it takes every
-    write, and the store's log alone holds them."""
+class FolderClient:
+    """A key-value store in a shared folder, for deployments without a server.
+
+    Every call adds a Parquet file, so clients in many tasks can write at once;
+    the last write of a member holds. ``read_folder`` reads the store."""
+
+    def __init__(self, folder: str):
+        uri = re.sub("^file:/+", "file:///", folder)
+        self._system, self._folder = pa.fs.FileSystem.from_uri(uri)
+        self._system.create_dir(self._folder)
 
     def write_records(self, records: list[Record]) -> None:
-        return None
+        if not records:
+            return
+        table = pa.Table.from_arrays([*map(pa.array, zip(*records)), pa.array([time.time_ns()] * len(records))], [*_RECORD_FIELDS, "sent_at"])
+        pq.write_table(table, f"{self._folder}/{time.time_ns()}-{uuid.uuid4().hex}.parquet", filesystem=self._system)
 
     def close(self) -> None:
         return None
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ``FolderClient``s of a folder have stored: key, member, score, ttl_seconds."""
+    files.mkdirs(spark, folder)
+    written = spark.read.schema("key string, member string, score double, ttl_seconds bigint, sent_at bigint").parquet(folder)
+    last = F.max(F.struct("sent_at", "score", "ttl_seconds")).alias("_last")
+    return written.groupBy("key", "member").agg(last).select("key", "member", "_last.score", F.col("_last.ttl_seconds").cast("int").alias("ttl_seconds"))
+
+
+def read_back(records: DataFrame, client_factory: Callable[[], Any], chunk_size: int = 1000) -> DataFrame:
+    """The members of ``records`` (key, member) as a server holds them: key, member, score, null where it has none.
+
+    The client's ``read_records`` takes a list of (key, member) and returns their scores."""
+    ship_package(records.sparkSession)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = client_factory()
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, chunk_size):
+                    chunk = batch.slice(at, chunk_size)
+                    scores = client.read_records(list(zip(*(c.to_pylist() for c in chunk.columns))))
+                    yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(scores, pa.float64())], ["key", "member", "score"])
+        finally:
+            client.close()
+
+    return records.select("key", "member").mapInArrow(ask, "key string, member string, score double")
+
+
+def confirm_delivery(sent: DataFrame, held: DataFrame) -> DataFrame:
+    """``sent`` (key, member, score and more), if a store that ``held`` describes has every
+    record with its score. Otherwise reading the result fails and names a lost one."""
+    there = held.select("key", "member", F.col("score").cast("double").alias("_held"))
+    same = F.col("_held").eqNullSafe(F.col("score").cast("double"))
+    lost = F.concat(F.lit("the store did not keep "), "key", F.lit(" "), "member")
+    confirmed = F.when(same, F.col("key")).otherwise(F.raise_error(lost).cast("string"))
+    return sent.join(there, ["key", "member"], "left").withColumn("key", confirmed).drop("_held")
