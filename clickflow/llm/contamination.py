@@ -58,8 +58,11 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Start and end of each word, a number with its points being one; and each text's first word."""
     digit = _DIGIT[data]
     held = _WORD[data]
-    held[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
-    return run_ranges(held, offsets)
+    joined = np.zeros(len(data), bool)
+    joined[1:-1] = _POINT[data[1:-1]] & digit[:-2] & digit[2:]
+    filled = np.diff(offsets) > 0
+    joined[offsets[1:][filled] - 1] = joined[offsets[:-1][filled]] = False  # a digit of another text joins nothing
+    return run_ranges(held | joined, offsets)
 
 
 def templates(data: np.ndarray, offsets: np.ndarray, small: np.ndarray, small_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +86,7 @@ def templates(data: np.ndarray, offsets: np.ndarray, small: np.ndarray, small_of
         has_digit = numbers[ends] > numbers[starts]
         kinds[has_digit] = NUMBER
         after = np.concatenate([[False], has_digit[:-1]])
+        after[firsts[:-1][firsts[:-1] < len(words)]] = False
         kinds[after & ~has_digit & np.isin(words, _unit_hashes())] = UNIT
     return words, kinds, firsts
 

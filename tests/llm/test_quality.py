@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm import filter_audit, spellings, toxicity
+from clickflow.llm import contamination, filter_audit, spellings, toxicity
 
 
 def one_edit(a, b):
@@ -131,3 +131,33 @@ def test_toxicity(spark):
     assert toxicity.score_toxicity(frame.limit(0), scorer).count() == 0
     unlabelled = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert toxicity.score_toxicity(frame, unlabelled).where(F.col("toxicity") > 0.7).count() == 1
+
+
+def test_leaks_do_not_depend_on_neighbours(spark):
+    asked = ["What is 6 times 7.", "Ann sells 40 pears at noon and then Bob also sells 40", "5 apples and 3 pears lie in which basket of the two"]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    for after in ("5 apples", "Five apples", ".5", "km of road", "", None):
+        texts = [asked[0], after, asked[1], after, asked[2], after]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+        found = contamination.contaminated(docs, benchmark).select("doc_id", "item_id").collect()
+        assert sorted(map(tuple, found)) == [(0, 0), (2, 1), (4, 2)], after
+
+
+def test_pipeline_stages_keep_columns_and_odd_rows(spark, monkeypatch):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    prose = " ".join(random.Random(7).choice("the river of stone and market in window to garden silver".split()) for _ in range(80))
+    question = "Ann sells 40 pears at noon and then Bob also sells 40 more of them"
+    texts = [prose, prose, None, "", f"{question} today", "token = 'a8f5f167f44f4964e6c998dee827110c' " + prose[::-1]]
+    rows = [(i, t, "en" if t else None, 0.25, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string, lang string, score double, spans string")
+    asked = spark.createDataFrame([(1, question)], "item_id bigint, text string")
+    monkeypatch.setattr(pipeline, "read_table", lambda *_: asked)
+    kept = {}
+    for name, stage in pipeline.STAGES[:-1]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        found = out.collect()
+        kept[name] = {r.doc_id for r in found}
+        assert {(r.score, r.spans) for r in found} == {(0.25, "x")}, name
+        assert stage(spark, docs.limit(0), "").count() == 0
+    assert kept == {"languages": {0, 1, 4, 5}, "near_duplicates": {0, 2, 3, 4, 5}, "decontamination": {0, 1, 2, 3, 5}, "secrets": set(range(6))}
