@@ -21,24 +21,29 @@ from clickflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a recognisable language; those without a letter or a clear language go."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(F.col("score") >= LEAST_SCORE).select(*docs.columns)
+    """Documents in a recognisable language; those without a letter or a clear language go.
+
+    Repeated rows are judged alike. All columns stay as they are, whatever their names."""
+    whole = docs.select("text", F.struct("*").alias("document"))
+    found = identify_languages(whole, fit_languages(docs))
+    return found.where(F.col("score") >= LEAST_SCORE).select("document.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Texts without a word are no copies. Rows repeated with one id stay or go together."""
     return docs.join(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaked_questions(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no question of the ``benchmark`` table."""
+    """Documents that hold no question of the ``benchmark`` table. Null and empty texts hold none."""
     leaks = contaminated(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with the secrets in their texts replaced."""
+    """All documents, with the secrets in their texts replaced. Null texts stay null."""
     return redact_secrets(docs, SecretTagger.train(sample_sequences(docs)))
 
 
