@@ -61,7 +61,10 @@ class RangeHasher:
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and its n + 1 offsets; null texts are empty."""
+    """The bytes of a string column and its n + 1 offsets; null texts are empty.
+
+    Arrow keeps the memory of batches that are done; it goes back to the system here."""
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
