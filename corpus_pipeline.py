@@ -24,9 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Documents in a recognisable language; those without a letter or a clear language go.
 
     Repeated rows are judged alike. All columns stay as they are, whatever their names."""
-    whole = docs.select("text", F.struct("*").alias("document"))
-    found = identify_languages(whole, fit_languages(docs))
-    return found.where(F.col("score") >= LEAST_SCORE).select("document.*")
+    aside = {name: f"_own_{name}" for name in docs.columns if name in ("lang_pred", "score")}
+    found = identify_languages(docs.withColumnsRenamed(aside), fit_languages(docs)).where(F.col("score") >= LEAST_SCORE)
+    return found.select(*[F.col(aside.get(name, name)).alias(name) for name in docs.columns])
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
