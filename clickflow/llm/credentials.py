@@ -202,20 +202,26 @@ def sample_sequences(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[tu
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, taken, rows = batch.column(0).to_pylist(), Counter(), []
-            for owner, a, b in suspicious_ranges(*text_buffer(batch.column(0))):
+            texts, taken, rows = batch.column(0), Counter(), []
+            data, offsets = text_buffer(texts)
+            parts = ((i, offsets[i : j + 1]) for i, j in blocks(offsets))
+            found = ((i + k, a, b) for i, at in parts for k, a, b in suspicious_ranges(data[at[0] : at[-1]], at - at[0]))
+            for owner, a, b in found:
                 taken[owner] += 1
-                matches = list(TOKEN.finditer(texts[owner], a, b))[:TOKENS_AT_ONCE]
-                if taken[owner] > SAMPLE_SEQUENCES or not matches:
+                if taken[owner] > SAMPLE_SEQUENCES:
                     continue
-                marked = [m.span(2) for m in ASSIGN.finditer(texts[owner]) if len(m[2]) >= 12]
-                marked += [x[1:] for x in pattern_spans(texts[owner]) if x[0] != "assign"]
+                text = texts[owner].as_py()
+                matches = list(TOKEN.finditer(text, a, b))[:TOKENS_AT_ONCE]
+                if not matches:
+                    continue
+                marked = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+                marked += [x[1:] for x in pattern_spans(text) if x[0] != "assign"]
                 tags, last = [], None
                 for m in matches:
                     span = next((x for x in marked if x[0] < m.end() and m.start() < x[1]), None)
                     tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
                     last = span
-                rows.append((token_features([m[0] for m in matches], text_features(texts[owner])), tags))
+                rows.append((token_features([m[0] for m in matches], text_features(text)), tags))
             yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in rows], pa.list_(pa.list_(pa.int32()))), pa.array([t for _, t in rows], pa.list_(pa.int32()))], ["features", "tags"])
 
     rate = min(1.0, sample / max(docs.count(), 1))
