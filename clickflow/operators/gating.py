@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow import config
@@ -59,3 +59,24 @@ def ready_days(runs: DataFrame, markers: DataFrame) -> DataFrame:
     return joined.select(
         F.try_to_date(F.col("ds"), "yyyy-MM-dd").alias("run_date"), F.coalesce(F.col("_ready"), F.lit(False)).alias("ready")
     )
+
+
+def day_completeness(records: DataFrame, grace_minutes: int = config.CLOSE_GRACE_MINUTES) -> DataFrame:
+    """Per event date: when every topic partition had passed it, and the records that came later still.
+
+    ``records`` has ``partition``, ``timestamp`` (arrival) and ``event_time``. A
+    partition passes a date with its first record from ``grace_minutes`` into the
+    next one on, so a partition that runs ahead closes no date that others still
+    fill. Ordering happens among one row per partition and date, not among records."""
+    partitions = [r["partition"] for r in records.select("partition").distinct().collect()]  # as many as the topic has
+    dated = records.where(F.col("event_time").isNotNull()).withColumn("event_date", F.to_date("event_time"))
+    passed = F.date_sub(F.to_date(F.col("event_time") - F.make_dt_interval(mins=F.lit(grace_minutes))), 1)
+    firsts = dated.groupBy("partition", passed.alias("event_date")).agg(F.min("timestamp").alias("_at")).withColumn("_asked", F.lit(False))
+    asked = dated.select("event_date").distinct().withColumn("partition", F.explode(F.array(*map(F.lit, partitions or [0]))))
+    asked = asked.select("partition", "event_date", F.lit(None).cast("timestamp").alias("_at"), F.lit(True).alias("_asked"))
+    this_or_later = Window.partitionBy("partition").orderBy(F.desc("event_date")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    by_partition = firsts.unionByName(asked).withColumn("_at", F.min("_at").over(this_or_later)).where("_asked")
+    everywhere = F.when(F.count("_at") == len(partitions), F.max("_at"))
+    closed = by_partition.groupBy("event_date").agg(everywhere.alias("closed_at"))
+    late = F.count_if(F.col("timestamp") > F.col("closed_at")).alias("missed")
+    return dated.join(closed, "event_date").groupBy("event_date", "closed_at").agg(F.count(F.lit(1)).alias("records"), late)

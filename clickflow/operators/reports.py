@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow import config
-from clickflow.operators.ranking import ordered_positions
+from clickflow.operators.ranking import ordered_positions, top_k
 from clickflow.session import checkpoint_root
 
 
@@ -92,3 +92,42 @@ def topic_monitoring(records: DataFrame, late_minutes: int = config.CLOSE_GRACE_
         F.count_if(F.col("event_time") < limit).alias("late"),
         F.max("high_water").alias("high_water"),
     )
+
+
+def distinct_purchases(events: DataFrame) -> DataFrame:
+    """Each purchase once: ``event_date``, ``category_code`` and ``price`` (null where it is no
+    plain number) of the enriched ``events`` with their price text.
+
+    Rows equal in user, time and product are one purchase; the least of them by category and price counts."""
+    bought = events.where((F.col("event_type") == "purchase") & F.col("event_time").isNotNull())
+    once = bought.groupBy("user_id", "event_time", "product_id").agg(F.min(F.struct("category_code", "price")).alias("_kept"))
+    price = F.when(F.col("_kept.price").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.col("_kept.price").cast("decimal(30,6)"))
+    return once.select("user_id", "product_id", F.to_date("event_time").alias("event_date"), "_kept.category_code", price.alias("price"))
+
+
+def sales_report(purchases: DataFrame) -> DataFrame:
+    """Purchases, those without a price, and revenue per date and category, with totals per date and over all."""
+    totals = purchases.rollup("event_date", "category_code").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_if(F.col("price").isNull()).alias("unpriced"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"),
+    )
+    return totals.where(F.col("purchases") > 0)
+
+
+def product_recommendations(categories: DataFrame, products: DataFrame, bought: DataFrame, k: int = config.TOP_PRODUCTS_K) -> DataFrame:
+    """For each user and favourite category, the ``k`` leading products that the user hasn't bought.
+
+    ``categories`` has user_id, category_rank and category_code; ``products`` category_code,
+    product_id and score; ``bought`` user_id and product_id. With b products of a category
+    bought, the first k + b positions hold the answer, so no user meets a whole ranking."""
+    order = [F.desc("score"), F.desc("product_id")]
+    placed = ordered_positions(products.select("category_code", "product_id", "score"), ["category_code"], order)
+    owned = bought.distinct().join(placed.select("category_code", "product_id"), "product_id")
+    counts = owned.groupBy("user_id", "category_code").agg(F.count(F.lit(1)).alias("_owned"))
+    wanted = categories.join(counts, ["user_id", "category_code"], "left").select(
+        "user_id", "category_rank", "category_code", F.explode(F.sequence(F.lit(1), (k + F.coalesce("_owned", F.lit(0))).cast("int"))).alias("position")
+    )
+    offered = wanted.join(placed, ["category_code", "position"]).join(owned, ["user_id", "category_code", "product_id"], "left_anti")
+    ranked = top_k(offered, ["user_id", "category_rank"], [F.col("position")], k, "product_rank")
+    return ranked.select("user_id", "category_rank", "product_rank", "category_code", "product_id", "score")
