@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
@@ -33,12 +34,13 @@ def encoder(path: str) -> CachedEncoder:
     return _encoders[path]
 
 
-def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def cuts(data: np.ndarray, offsets: np.ndarray, special: Sequence[bytes] = ()) -> np.ndarray:
     """Where a block of texts may be cut without changing its ids.
 
     That is at text starts, before the last space before a visible character,
     around a single line break between visible characters, and between a
-    letter and the mark that follows it.
+    letter and the mark that follows it. A string of ``special`` is a piece of
+    its own, and the white space before it is not cut.
     """
     found = np.zeros(len(data) + 1, bool)
     space, line, visible = data == 32, data == 10, _VISIBLE[data]
@@ -46,6 +48,15 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     found[1:-1] |= visible[:-1] & line[1:]
     found[2:-1] |= visible[:-2] & line[1:-1] & visible[2:]
     found[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    raw = data.tobytes() if special else b""
+    for name in special:
+        start = raw.find(name)
+        while start >= 0:
+            end = start + len(name)
+            if np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, end - 1, "right"):
+                found[max(start - 1, 0) : end] = False
+                found[[start, end]] = True
+            start = raw.find(name, end)
     found[offsets] = True
     return np.flatnonzero(found[:-1])
 
@@ -54,8 +65,8 @@ class CachedEncoder:
     """A ``tokenizers`` file applied to batches of texts.
 
     Texts are cut where neither byte-level nor word-level BPE joins characters,
-    so the ids of the pieces, put together, are the ids of the text. Strings of
-    special tokens are read as ordinary text.
+    so the ids of the pieces, put together, are the ids of the text. The string
+    of a special token gives that token's id, as the library does by default.
     """
 
     def __init__(self, path: str):
@@ -63,7 +74,7 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -91,7 +102,7 @@ class CachedEncoder:
         return self.slots[at], self.known[at] == hashes
 
     def _block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = cuts(data, offsets)
+        starts = cuts(data, offsets, self.special)
         ends = np.append(starts[1:], len(data))
         which, hashes = pd.factorize(RangeHasher(data)(starts, ends))
         if len(self.known) + len(hashes) > CACHED_WORDS:

@@ -4,10 +4,14 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clickflow.llm import contamination, credentials, disclosure, languages, near_duplicates, packing, repeats, sharding, tokenfiles, top_products
+from clickflow.llm.textbytes import text_buffer
+from clickflow.llm.tokens import encoder
 
 WORDS = "river stone market window garden silver letter winter bridge candle forest harbor morning paper thunder".split()
 SCHEMA = "doc_id bigint, text string, lang string, score double, spans string"
@@ -72,7 +76,7 @@ def test_packing_keeps_every_id_once_in_few_windows(docs, empty, texts):
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
         windows.setdefault(r.sequence_id, []).append((r.offset, r.length))
-    plain = packing.encoder(path).tokenizer
+    plain = Tokenizer.from_file(path)
     assert found == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
     for pieces in windows.values():
         pieces.sort()
@@ -87,13 +91,24 @@ def test_token_files_give_the_ids_back(spark, docs, texts, scratch):
     assert (tokenfiles.decode_ids(tokenfiles.encode_ids(ids)[0]) == ids).all()
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenfiles.write_token_files(docs, path, f"{scratch}/ids")
-    plain, start = tokenfiles.encoder(path).tokenizer, 0
+    plain, start = Tokenizer.from_file(path), 0
     for r in sorted(tokenfiles.read_token_files(spark, f"{scratch}/ids").collect()):
         want = [*plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0]
         assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (start, want)
         start += len(want)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+def test_special_tokens_read_as_the_library_reads_them(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
+    texts = ["one <|endoftext|> two", "one  \n<|endoftext|>\n two", "<|endoftext|>", " <|endoftext|><|endoftext|>x", "tail <|endof", "text|> head", "", "a\t <|startoftext|>  b."]
+    data, offsets = text_buffer(pa.array(texts))
+    ids, sizes = next(encoder(path).encode(data, offsets))[2:]
+    plain = Tokenizer.from_file(path)
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+
+
 def test_top_products_equal_brute_force(spark):
     vectors = np.random.default_rng(3).integers(-9, 9, (300, 8))
     vectors[200:] = vectors[0]  # ties
@@ -153,6 +168,38 @@ def test_secrets_tagged_beyond_the_patterns(spark, empty):
     assert credentials.find_secrets(empty, tagger).count() == 0
 
 
+def test_secrets_without_a_pattern_found_among_all_tokens(spark):
+    # Invented credentials: a passphrase of words, a short password, a bare key, and a value with a mark no pattern takes.
+    hidden = ["correct-horse-battery-staple", "hunter2", "Zx9fQ2mLp0Wd7RtYbN3k", "abcdefghijkl$9xyz"]
+    cues = ["the passphrase ", "my pwd ", "a key ", "password="]
+    rows = [(i, prose(i)) for i in range(300)] + [(900 + i, f"{prose(i, 300)} {cue}{value} {prose(i + 9, 300)}") for i, (cue, value) in enumerate(zip(cues, hidden))]
+    rows += [(910, None), (911, ""), (912, "the password reset page"), (912, "the password reset page"), (913, " ".join(["my pwd hunter2 and"] * 99))]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, spans string")
+    tagger = credentials.SecretTagger.train(credentials.sample_sequences(docs))
+    clean = [(r.doc_id, r.text) for r in credentials.redact_secrets(docs, tagger).orderBy("doc_id").collect()]
+    shown = {r[0]: r[1] for r in clean}
+    assert len(clean) == len(rows) and all(value not in shown[900 + i] for i, value in enumerate(hidden)) and "$9xyz" not in shown[903]
+    assert [shown[i] for i in range(300)] == [t for _, t in rows[:300]]
+    assert (shown[910], shown[911], shown[912]) == (None, "", "the password reset page")
+    assert "hunter2" not in shown[913] and shown[913].count("pwd") == 99
+
+
+def test_fixed_patterns_of_secrets_equal_plain_search(spark):
+    # Random strings of the patterns' own characters, made for the test.
+    rng = np.random.default_rng(8)
+    parts = ["password", "API_KEY", "apikey", "Secret", "toKen", "tokens", ": ", "=", " = \"", "':", "AKIA", "AKIAABCDEFGHIJKLMN", "0123456789abcdef", "f00d", "Zz9+/_.=-", "abcdefghijkl", " ", "\n", "é", "日", "\u212a"]
+    texts = ["".join(rng.choice(parts, 40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans if s.kind != "tagged"] for r in credentials.find_secrets(docs, credentials.SecretTagger.train([])).collect()}
+    letters = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "(password|passwd|secret|token|api_?key)")
+    for i, text in enumerate(texts):
+        assign = re.finditer(letters + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text)
+        want = [(m.start(), 0, m.end()) for m in assign if len(m[2]) >= 12]
+        want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assert found[i] == [(credentials.KINDS[k], a, b) for a, k, b in sorted(want)]
+
+
 def test_personal_data_and_the_terms_that_disclose_it(spark, empty):
     # An invented person whose name always stands beside one address.
     rows = [(i, f"{prose(i, 12)} Quillfeather ann@mail.example {prose(i + 50, 12)}") for i in range(4)]
