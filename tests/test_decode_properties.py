@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickflow.functions import decode_value, is_json_object
+from clickflow.operators.ingest import decode_messages
 from clickflow.schema import RAW_FIELDS
 
 scalars = st.one_of(
@@ -41,3 +42,8 @@ def test_decode_matches_python_json(spark, cases):
     for row in rows[len(cases):]:
         assert row.o is False
         assert row.d is None or all(v is None for v in row.d)
+
+
+def test_each_record_is_parsed_once(spark, capsys):
+    decode_messages(spark.createDataFrame([(b"{}",)], "value binary")).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
