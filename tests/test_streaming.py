@@ -3,6 +3,7 @@ lagging watermark, update-mode totals, restart from a checkpoint, replay."""
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -231,6 +232,15 @@ def test_topic_table_may_be_a_folder_of_files(spark, data_dir, scratch):
     assert want and multiset(several.select(*totals).collect()) == want
 
 
+@pytest.mark.parametrize("job", ["stream_user_scores"])
+def test_small_topic_files_share_a_micro_batch(spark, scratch, job):
+    value = b'{"event_time": "2019-10-03 01:00:00 UTC", "event_type": "view", "product_id": "1", "user_id": "2"}'
+    records = spark.range(6).select(F.lit(value).alias("value"), F.col("id").alias("offset"))
+    records.repartition(6, "offset").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/event_messages.parquet")
+    written = getattr(live, job)(spark, scratch).inputFiles()
+    assert {int(n) for path in written for n in re.findall(r"batch_id=(\d+)|-(\d{12})-", path) for n in n if n} == {0}
+
+
 def test_two_refine_jobs_share_a_table(spark, scratch):
     table = f"{scratch}/refined"
     for name, rows in (("one", BATCHES[:2]), ("two", BATCHES[:2])):
