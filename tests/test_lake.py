@@ -108,3 +108,11 @@ def test_large_days_are_split_and_small_ones_are_one_file(spark, refined, scratc
             found = len(files_under(partition_dir(table, dt.date(r.year, r.month, r.day))))
             assert found == 1 if r["count"] < 50 else 1 < found <= r["count"] // 50 + 1
     assert multiset(read_refined(spark, table).collect()) == multiset(refined.collect())
+
+
+def test_list_dir_picks_names_by_prefix(spark, scratch):
+    folder = f"{scratch}/a{{b}}[c]"
+    for name in ("x[1]-a", "x[1]-b", "x1-c"):
+        files.touch(spark, f"{folder}/{name}")
+    assert sorted(f.name for f in files.list_dir(spark, folder, "x[1]-")) == ["x[1]-a", "x[1]-b"]
+    assert len(files.list_dir(spark, folder)) == 3 and files.list_dir(spark, f"{folder}/none", "x") == []
