@@ -232,7 +232,7 @@ def test_topic_table_may_be_a_folder_of_files(spark, data_dir, scratch):
     assert want and multiset(several.select(*totals).collect()) == want
 
 
-@pytest.mark.parametrize("job", ["stream_user_scores", "stream_product_scores", "stream_refine", "live_engine", "live_scores_daily"])
+@pytest.mark.parametrize("job", ["stream_user_scores", "stream_product_scores", "stream_refine", "live_engine", "live_scores_daily", "live_scores_dedup"])
 def test_small_topic_files_share_a_micro_batch(spark, scratch, job):
     value = b'{"event_time": "2019-10-03 01:00:00 UTC", "event_type": "view", "product_id": "1", "user_id": "2"}'
     records = spark.range(6).select(F.lit(value).alias("value"), F.col("id").alias("offset"))
