@@ -124,10 +124,15 @@ def run_scheduled_backfill(
     first, last = ready[0], ready[-1]
     seen = history.trailing_days(refined, last, days=(last - first).days + max(config.DECAY_TENTHS))
     requested = F.col("run_date").isin(ready)
-    result = history.backfill_history(seen, first, last).where(requested).checkpoint()
-    if store is not None:
-        publish_daily(store, result, history.backfill_product_scores(seen, first, last).where(requested))
-        log_published(store.read(refined.sparkSession), ready)
+    # Both results need only these columns, and reading (and deduplicating) the events is most of the work.
+    seen = seen.select("user_id", "category_code", "product_id", "event_weight", *config.PARTITION_COLUMNS).persist()
+    try:
+        result = history.backfill_history(seen, first, last).where(requested).checkpoint()
+        if store is not None:
+            publish_daily(store, result, history.backfill_product_scores(seen, first, last).where(requested))
+            log_published(store.read(refined.sparkSession), ready)
+    finally:
+        seen.unpersist()
     return result
 
 

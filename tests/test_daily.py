@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from clickflow.operators import history
 from clickflow.plans.daily import run_daily_batch, run_scheduled_backfill
 from clickflow.plans.events import refined_events
@@ -75,3 +77,18 @@ def test_catch_up_reads_only_the_days_it_needs(spark, data_dir, scratch, capsys)
     ).explain("formatted")
     filters = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
     assert "2019-11-24" in filters and "2019-11-28" in filters
+
+
+def test_catch_up_computes_the_events_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(user):
+        read.add(1)
+        return user
+
+    day = spark.range(5).select(F.udf(count)(F.col("id").cast("string")).alias("user_id"), F.lit("p").alias("product_id"))
+    parts = {"year": F.lit(2019), "month": F.lit(10), "day": F.lit(2), "category_code": F.lit("c"), "event_weight": F.lit(1)}
+    runs = spark.createDataFrame([("2019-10-03",)], "ds string")
+    markers = spark.createDataFrame([("status/streaming_done_2019-10-03.done",)], "key string")
+    found = run_scheduled_backfill(day.withColumns(parts), runs, markers, ScoreStore(f"{scratch}/store"))
+    assert found.count() == 5 and read.value == 5
