@@ -7,8 +7,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from clickflow.plans.live import decode_text_topic, late_drop_audit
+from clickflow.operators.ingest import decode_messages
+from clickflow.plans.live import decode_text_topic, late_drop_audit, topic_stream
 
 
 def message(t, user, product="1", kind="view"):
@@ -66,3 +68,13 @@ def test_late_drop_audit_finds_the_late_record(spark, scratch):
     write_records(topic, 3, [message("2019-10-01 07:00:00 UTC", "u4")])
     late = late_drop_audit(spark, topic, scratch).collect()
     assert [(r.user_id, r.offset) for r in late] == [("late", 200)]
+
+
+def test_records_of_one_file_are_decoded_in_several_tasks(spark, scratch):
+    write_records(f"{scratch}/event_messages.parquet", 0, [message("2019-10-01 05:00:00 UTC", f"u{i}") for i in range(99)])
+    tasks = decode_messages(topic_stream(spark, scratch)).select("user_id", F.spark_partition_id().alias("task"))
+    query = tasks.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start(f"{scratch}/tasks")
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/tasks").collect()
+    assert sorted(r.user_id for r in rows) == sorted(f"u{i}" for i in range(99))
+    assert len({r.task for r in rows}) > 1
