@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickflow import config
 from clickflow.operators import gating, history, serving
 from clickflow.plans import events
-from clickflow.session import checkpoint_root, use_utc, work_dir
+from clickflow.session import checkpoint_root, shuffle_partitions, use_utc, work_dir
 from clickflow.sinks.export import ScoreStore
 from clickflow.sinks.refined import compact_day, compact_days
 from clickflow.sources.refined import read_refined
@@ -21,6 +21,14 @@ log = logging.getLogger(__name__)
 
 _PREFERENCE_SCHEMA = "user_id string, category_code string, final_score double"
 
+#: Rows that one task groups in the catch-up, whose input has no upper bound.
+GROUPED_ROWS = 500_000
+
+
+def grouping_tasks(rows: int, least: int) -> int:
+    """Tasks to group so many rows in, ``least`` or more, so that what one of them holds in memory doesn't grow with the table."""
+    return max(least, -(-rows // GROUPED_ROWS))
+
 
 def publish_daily(store: ScoreStore, preferences: DataFrame, products: DataFrame) -> None:
     """Upsert the history preferences and yesterday's rankings of one or more
@@ -126,11 +134,15 @@ def run_scheduled_backfill(
     requested = F.col("run_date").isin(ready)
     # Both results need only these columns, and reading (and deduplicating) the events is most of the work.
     seen = seen.select("user_id", "category_code", "product_id", "event_weight", *config.PARTITION_COLUMNS).persist()
+    spark = refined.sparkSession
     try:
-        result = history.backfill_history(seen, first, last).where(requested).checkpoint()
-        if store is not None:
-            publish_daily(store, result, history.backfill_product_scores(seen, first, last).where(requested))
-            log_published(store.read(refined.sparkSession), ready)
+        # Each event counts for several run dates.
+        tasks = grouping_tasks(seen.count() * len(config.DECAY_TENTHS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with shuffle_partitions(spark, tasks):
+            result = history.backfill_history(seen, first, last).where(requested).checkpoint()
+            if store is not None:
+                publish_daily(store, result, history.backfill_product_scores(seen, first, last).where(requested))
+                log_published(store.read(spark), ready)
     finally:
         seen.unpersist()
     return result
@@ -143,7 +155,10 @@ def run_catchup(spark: SparkSession, refined_path: str, runs: DataFrame, markers
     use_utc(spark)
     run_scheduled_backfill(read_refined(spark, refined_path), runs, markers, store)
     compact_days(spark, refined_path, ready_dates(runs, markers))
-    held = serving.upsert_history_scores(store.read(spark))
+    writes = store.read(spark)
+    # A member has one write per run date at most, so no task gets many of one key.
+    tasks = grouping_tasks(writes.count(), spark.sparkContext.defaultParallelism)
+    held = serving.upsert_history_scores(writes.repartition(tasks, "key", "member"))
     run_date = F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")
     return held.select("key", "member", F.col("score").cast("double").alias("score"), run_date.alias("run_date"))
 

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickflow.operators import history
+from clickflow.plans import daily
 from clickflow.plans.daily import run_daily_batch, run_scheduled_backfill
 from clickflow.plans.events import refined_events
 from clickflow.sinks.export import ScoreStore
@@ -92,3 +93,16 @@ def test_catch_up_computes_the_events_once(spark, scratch):
     markers = spark.createDataFrame([("status/streaming_done_2019-10-03.done",)], "key string")
     found = run_scheduled_backfill(day.withColumns(parts), runs, markers, ScoreStore(f"{scratch}/store"))
     assert found.count() == 5 and read.value == 5
+
+
+def test_catch_up_groups_a_large_store_in_more_tasks(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(daily, "GROUPED_ROWS", 3)
+    table, store, day = f"{scratch}/refined", ScoreStore(f"{scratch}/store"), dt.date(2019, 11, 28)
+    write_refined(refined_events(spark, os.path.join(data_dir, "sf0.001")), table)
+    runs = spark.createDataFrame([(day.isoformat(),)], "ds string")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    held = daily.run_catchup(spark, table, runs, markers(spark, f"status/streaming_done_{day}.done"), store)
+    written = store.read(spark).count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert held.count() == written > 0
+    assert held.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, -(-written // 3))
