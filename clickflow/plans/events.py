@@ -3,6 +3,7 @@ refined rows, live scores, daily history and the ranking answers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,29 @@ from clickflow.plans import sql
 from clickflow.schema import ARCHIVE_FIELDS
 from clickflow.session import use_utc, work_dir
 from clickflow.sinks.export import FolderClient, ScoreStore, confirm_delivery, read_folder
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_in_parts, read_table
 
 RUN_DATE = config.DEFAULT_RUN_DATE
 
+Reader = Callable[[SparkSession, str, str], DataFrame]
 
-def archive(spark: SparkSession, root: str) -> DataFrame:
+
+def archive(spark: SparkSession, root: str, read: Reader = read_table) -> DataFrame:
     """The archive table with its nine columns selected by name."""
     use_utc(spark)
-    return read_table(spark, root, "shop_events").select(*ARCHIVE_FIELDS)
+    return read(spark, root, "shop_events").select(*ARCHIVE_FIELDS)
 
 
-def live_events(spark: SparkSession, root: str) -> DataFrame:
+def live_events(spark: SparkSession, root: str, read: Reader = read_table) -> DataFrame:
     """Archive rows with valid times, enriched: what the live scores count."""
-    return enrich.enrich(ingest.valid_event_times(archive(spark, root)))
+    return enrich.enrich(ingest.valid_event_times(archive(spark, root, read)))
 
 
 def refined_events(spark: SparkSession, root: str) -> DataFrame:
-    """The refined rows: valid, enriched, one row per dedup key."""
-    return dedup.deduplicate(live_events(spark, root))
+    """The refined rows: valid, enriched, one row per dedup key.
+
+    Each task sorts its events to drop copies, so the archive is read in parts."""
+    return dedup.deduplicate(live_events(spark, root, read_in_parts))
 
 
 # ---- per-row functions -------------------------------------------------
@@ -373,8 +378,7 @@ def preference_maps(spark: SparkSession, root: str) -> DataFrame:
 
 def blend_preferences(spark: SparkSession, root: str) -> DataFrame:
     """History (run date) plus live preference per (user, category)."""
-    live = live_events(spark, root)
-    return ranking.blend_preferences(live, dedup.deduplicate(live), RUN_DATE)
+    return ranking.blend_preferences(live_events(spark, root), refined_events(spark, root), RUN_DATE)
 
 
 BLEND_PREFERENCES_SQL = f"""
@@ -409,7 +413,7 @@ FROM ({TOP_CATEGORIES_SQL})"""
 def serving_records(spark: SparkSession, root: str) -> DataFrame:
     """Live and daily scores shaped as store records."""
     live = live_events(spark, root)
-    refined = dedup.deduplicate(live)
+    refined = refined_events(spark, root)
     return serving.serving_records(
         scores.user_category_scores(live),
         scores.product_scores(live),
